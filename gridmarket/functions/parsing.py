@@ -19,9 +19,6 @@ NUMBER_PATTERN = r"^-?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]+)?$"
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
-# "Oct 25, 2020 1:00 PM" or, for yearly exports, "Jan 1, 2020".
-_DATE_PATTERN = r"^([A-Za-z]{3}) ([0-9]{1,2}), ([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2}) ([AP]M))?$"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -56,27 +53,28 @@ def parse_measure(c: Column | str) -> Column:
 def parse_timestamp(c: Column | str) -> Column:
     """Export date text to timestamp_ntz; the time part is optional (midnight).
 
-    Built from the captured parts with ``try_make_timestamp_ntz`` so that the
-    session time zone never shifts a wall-clock hour and impossible dates give
-    null instead of an error.
+    The date goes through ``try_to_date`` and the clock time is added as an
+    interval, so no time zone is ever involved (a wall-clock hour that does
+    not exist in the session's zone is kept as written) and malformed text
+    gives null instead of an error. Only plain string functions are used, since
+    Catalyst may copy this expression into pushed-down filters.
     """
     t = trimmed(c)
-    month_name = F.regexp_extract(t, _DATE_PATTERN, 1)
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), month_name)
-    day = F.regexp_extract(t, _DATE_PATTERN, 2)
-    year = F.regexp_extract(t, _DATE_PATTERN, 3)
-    hour12 = F.regexp_extract(t, _DATE_PATTERN, 4)
-    minute = F.regexp_extract(t, _DATE_PATTERN, 5)
-    half = F.regexp_extract(t, _DATE_PATTERN, 6)
-    has_time = hour12 != ""
-    h = hour12.cast("int")
-    hour = F.when(~has_time, F.lit(0)).when(
-        (h >= 1) & (h <= 12), F.pmod(h, F.lit(12)) + F.when(half == "PM", 12).otherwise(0)
-    )
-    mins = F.when(has_time, minute.cast("int")).otherwise(F.lit(0))
-    return F.when(
-        t.rlike(_DATE_PATTERN) & (month > 0),
-        F.try_make_timestamp_ntz(
-            year.cast("int"), month.cast("int"), day.cast("int"), hour, mins, F.lit(0).cast("decimal(16,6)")
-        ),
-    )
+    date_part = F.substring_index(t, " ", 3)
+    time_part = F.trim(F.substring(t, F.length(date_part) + 1, 64))
+    day = F.try_to_date(date_part, "MMM d, yyyy")
+    clock = F.substring_index(time_part, " ", 1)
+    h = F.substring_index(clock, ":", 1).try_cast("int")
+    m = F.substring(clock, -2, 2).try_cast("int")
+    half = F.substring(time_part, -2, 2)
+    well_formed = ((F.substring(clock, -3, 1) == ":") & (F.length(time_part) == F.length(clock) + 3)
+                   & half.isin("AM", "PM") & (h >= 1) & (h <= 12) & (m >= 0) & (m <= 59))
+    hour = F.pmod(h, F.lit(12)) + F.when(half == "PM", 12).otherwise(0)
+    seconds = (hour * 3600 + m * 60).cast("long")
+    with_time = day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    return F.when(time_part == "", day.cast("timestamp_ntz")).when(well_formed, with_time)
+
+
+def is_leap_day_text(c: Column | str) -> Column:
+    """True where an export date falls on 29 February (checked on the text, cheaply)."""
+    return trimmed(c).startswith("Feb 29,")

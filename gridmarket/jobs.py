@@ -20,7 +20,8 @@ from gridmarket.plans import clearing as cl
 from gridmarket.plans import cournot as cn
 from gridmarket.plans import evaluation as ev
 from gridmarket.plans import results as rs
-from gridmarket.sources.store import read_written, table_path, write_table
+from gridmarket.sources.store import (inputs_fingerprint, is_complete, publish, staging_path, table_path,
+                                      write_table)
 from gridmarket.sources.tables import Tables
 
 # ---------------------------------------------------------------- ingest
@@ -72,12 +73,43 @@ def check_complete_years(spark: SparkSession, data_dir: str) -> DataFrame:
 PANEL_TABLE = "panel"
 
 
+def _panel_inputs(data_dir: str) -> list[str]:
+    names = ["gen_export", "load_export", "price_export", "capacity_export", "zone_registry"]
+    return [f"{data_dir.rstrip('/')}/{n}.parquet" for n in names]
+
+
+def stored_panel_path(spark: SparkSession, data_dir: str, elasticity: float = pn.DEFAULT_ELASTICITY) -> str:
+    """Where the panel of these inputs is kept: tagged by the inputs' fingerprint."""
+    tag = inputs_fingerprint(spark, _panel_inputs(data_dir))
+    return table_path(spark, PANEL_TABLE, data_dir, str(elasticity), tag)
+
+
 def panel_frame(spark: SparkSession, data_dir: str, elasticity: float = pn.DEFAULT_ELASTICITY,
                 panel_path: str | None = None) -> DataFrame:
-    """The panel: read from ``panel_path`` when given, else built lazily from the exports."""
+    """The panel of ``data_dir``, written once and then read back.
+
+    The panel is kept under the shared folder, tagged with a fingerprint of
+    the exports it was built from; later jobs on unchanged inputs read it
+    instead of rebuilding it, and the written table cuts their lineage.
+    """
     if panel_path:
         return spark.read.parquet(panel_path).select(*pn.PANEL_COLUMNS)
-    return pn.build_panel_frame(Tables(spark, data_dir), elasticity)[0]
+    out = stored_panel_path(spark, data_dir, elasticity)
+    if not is_complete(spark, f"{out}/rows"):
+        staged = staging_path(out)
+        _write_panel(spark, Tables(spark, data_dir), elasticity, staged, fail_fast=False)
+        out = publish(spark, staged, out)
+    return spark.read.parquet(f"{out}/rows").select(*pn.PANEL_COLUMNS)
+
+
+def _write_panel(spark: SparkSession, t: Tables, elasticity: float, out: str, fail_fast: bool) -> None:
+    findings = quality.validate_exports(_exports(t))
+    write_table(findings, f"{out}/findings")
+    if fail_fast:
+        quality.raise_if_findings(spark.read.parquet(f"{out}/findings"), "validate_exports")
+    panel, quarantine = pn.build_panel_frame(t, elasticity)
+    write_table(quarantine, f"{out}/quarantine")
+    write_table(panel, f"{out}/rows", partition_by=["year"])
 
 
 def build_panel(spark: SparkSession, data_dir: str, elasticity: float = pn.DEFAULT_ELASTICITY,
@@ -89,15 +121,8 @@ def build_panel(spark: SparkSession, data_dir: str, elasticity: float = pn.DEFAU
     all three. With ``fail_fast`` any export finding stops the job before the
     panel is written. Returns the written panel, read back.
     """
-    t = Tables(spark, data_dir)
-    out = out_path or table_path(spark, PANEL_TABLE, data_dir, str(elasticity))
-    findings = quality.validate_exports(_exports(t))
-    write_table(findings, f"{out}/findings")
-    if fail_fast:
-        quality.raise_if_findings(spark.read.parquet(f"{out}/findings"), "validate_exports")
-    panel, quarantine = pn.build_panel_frame(t, elasticity)
-    write_table(quarantine, f"{out}/quarantine")
-    write_table(panel, f"{out}/rows", partition_by=["year"])
+    out = out_path or stored_panel_path(spark, data_dir, elasticity)
+    _write_panel(spark, Tables(spark, data_dir), elasticity, out, fail_fast)
     return spark.read.parquet(f"{out}/rows").select(*pn.PANEL_COLUMNS)
 
 
@@ -154,13 +179,13 @@ def compare_tables(spark: SparkSession, data_dir: str, golden_path: str | None =
                    rtol: float = 1e-3) -> DataFrame:
     """Compare a freshly built panel with a stored golden panel column by column.
 
-    Without ``golden_path`` the golden is the panel last written by
-    ``build_panel`` for this data folder (built now when absent).
+    Without ``golden_path`` the golden is the panel kept for this data folder
+    (written now when absent) and the left side is rebuilt from the exports.
     """
-    left = panel_frame(spark, data_dir)
+    left = pn.build_panel_frame(Tables(spark, data_dir))[0]
     if golden_path is None:
-        golden_path = table_path(spark, PANEL_TABLE, data_dir, str(pn.DEFAULT_ELASTICITY)) + "/rows"
-        build_panel(spark, data_dir)
+        golden_path = stored_panel_path(spark, data_dir) + "/rows"
+        panel_frame(spark, data_dir)
     right = spark.read.parquet(golden_path).select(*pn.PANEL_COLUMNS)
     return quality.compare_tables(left, right, rtol=rtol)
 
@@ -550,12 +575,10 @@ def clear_scenarios(spark: SparkSession, data_dir: str, model: str = "least_cost
                     out_path: str | None = None, resume: bool = False) -> DataFrame:
     """Clear every scenario of every valid plan under one model and store the result tables.
 
-    The panel is built and written first and the clearing reads it back.
+    The clearing reads the written panel of the data folder.
     Returns the stored objective table of the model.
     """
-    panel_out = table_path(spark, PANEL_TABLE, data_dir, str(pn.DEFAULT_ELASTICITY))
-    build_panel(spark, data_dir, out_path=panel_out)
-    inp = _plan_inputs(spark, data_dir, panel_path=f"{panel_out}/rows")
+    inp = _plan_inputs(spark, data_dir)
     return rs.clear_and_store(spark, inp, model, _results_path(spark, data_dir, out_path), resume)
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmarket.functions.parsing import parse_measure, parse_timestamp
+from gridmarket.functions.parsing import is_leap_day_text, parse_measure, parse_timestamp
 
 HOURS_PER_YEAR = 8760
 
@@ -28,20 +28,22 @@ def hourly_lines(export: DataFrame, series: str, measures: dict[str, str]) -> Da
     ``measures`` maps output column to raw export column. Columns: series,
     file_name, line_no, start_ts, year, month, day and the measures.
     """
-    parsed = export.select(
+    lines = export.where(~is_leap_day_text("start_date")).select(
         series, "file_name", "line_no",
         parse_timestamp("start_date").alias("start_ts"),
         *[parse_measure(raw).alias(out) for out, raw in measures.items()],
-    ).where(F.col("start_ts").isNotNull())
-    parsed = parsed.select(
+    )
+    parsed = lines.select(
         "*",
         F.year("start_ts").alias("year"),
         F.month("start_ts").alias("month"),
         F.dayofmonth("start_ts").alias("day"),
-    ).where(~((F.col("month") == 2) & (F.col("day") == 29)))
+    )
     # One shuffle on the series-year; the dedup key contains it, so it reuses it.
+    # Unparsable dates (null year) are dropped after the shuffle.
     return (parsed.repartition(series, "year")
-            .dropDuplicates([series, "year", "file_name", "line_no"]))
+            .dropDuplicates([series, "year", "file_name", "line_no"])
+            .where(F.col("start_ts").isNotNull()))
 
 
 def number_hours(lines: DataFrame, series: str) -> DataFrame:

@@ -80,17 +80,18 @@ def hourly_steps(panel: DataFrame, summary: DataFrame, scenarios: DataFrame, ste
     """
     caps = plan_generation_wide(summary, steps)
     scen = scenarios.where(F.col("isolated") == F.lit(isolated)).select("plan_id", "year", "system_id")
-    plan_zone_years = scen.join(caps, "plan_id")
     hours = panel.select("zone", "year", "hour_of_year", "load_mwh",
                          F.col("demand_intercept").alias("a"), F.col("demand_slope").alias("b"),
                          *[_availability(s).alias(f"av{s.index}") for s in steps])
-    n = plan_zone_years.limit(BROADCAST_MAX_ROWS + 1).count()
+    # The plan side has one row per plan and zone: its size is checked before it is broadcast.
+    n = caps.limit(BROADCAST_MAX_ROWS + 1).count()
     if n <= BROADCAST_MAX_ROWS:
-        joined = hours.join(F.broadcast(plan_zone_years), ["zone", "year"])
+        expanded = hours.join(F.broadcast(caps), "zone")
     else:
         salted_hours = hours.withColumn("salt", F.pmod(F.col("hour_of_year"), F.lit(SALTS)))
-        salted_plans = plan_zone_years.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        joined = salted_hours.join(salted_plans, ["zone", "year", "salt"]).drop("salt")
+        salted_plans = caps.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        expanded = salted_hours.join(salted_plans, ["zone", "salt"]).drop("salt")
+    joined = expanded.join(scen, ["plan_id", "year"])
     return joined.select("plan_id", "year", "system_id", "zone", "hour_of_year", "load_mwh", "a", "b",
                          *[(F.col(f"av{s.index}") * F.col(s.cap)).alias(s.u) for s in steps])
 

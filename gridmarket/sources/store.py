@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -53,3 +54,51 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     if not fs.exists(jvm_path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def inputs_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the paths, sizes and modification times of input tables.
+
+    A written table tagged with it is reused only while its inputs are unchanged.
+    """
+    parts = []
+    for path in paths:
+        p, fs = _fs(spark, path)
+        if fs.exists(p):
+            st = fs.getFileStatus(p)
+            parts.append(f"{path}|{fs.getContentSummary(p).getLength()}|{st.getModificationTime()}")
+        else:
+            parts.append(f"{path}|missing")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a written table exists with its success marker."""
+    p, fs = _fs(spark, f"{path}/_SUCCESS")
+    return bool(fs.exists(p))
+
+
+def publish(spark: SparkSession, staged: str, final: str) -> str:
+    """Move a fully written table into place unless another run already did.
+
+    Returns the path to read: ``final``, or ``staged`` when ``final`` is taken
+    by an unfinished write.
+    """
+    src, fs = _fs(spark, staged)
+    dst, _ = _fs(spark, final)
+    if not fs.exists(dst):
+        fs.mkdirs(dst.getParent())
+        if fs.rename(src, dst):
+            return final
+    return final if is_complete(spark, f"{final}/rows") else staged
+
+
+def staging_path(final: str) -> str:
+    """A fresh sibling path to write a table before publishing it."""
+    return f"{final}.staging-{uuid.uuid4().hex[:12]}"
