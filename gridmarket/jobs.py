@@ -20,6 +20,7 @@ from gridmarket.plans import clearing as cl
 from gridmarket.plans import cournot as cn
 from gridmarket.plans import evaluation as ev
 from gridmarket.plans import results as rs
+from gridmarket.plans.supply import OUTPUT_COLUMN
 from gridmarket.sources.store import (inputs_fingerprint, is_complete, publish, staging_path, table_path,
                                       write_table)
 from gridmarket.sources.tables import Tables
@@ -349,8 +350,9 @@ def size_storage(spark: SparkSession, data_dir: str, out_path: str | None = None
     """
     t = Tables(spark, data_dir)
     out = out_path or table_path(spark, "storage_levels", data_dir)
-    write_table(sc.storage_levels(t.sched_storage), out, partition_by=["run_id"])
-    return sc.size_storage(spark.read.parquet(out))
+    levels = sc.storage_levels(t.sched_storage)
+    write_table(levels, out, partition_by=["run_id"])
+    return sc.size_storage(spark.read.schema(levels.schema).parquet(out))
 
 
 def audit_generation(spark: SparkSession, data_dir: str, tol: float = au.DEFAULT_TOL) -> DataFrame:
@@ -468,7 +470,10 @@ def _plan_inputs(spark: SparkSession, data_dir: str, panel_path: str | None = No
 
 
 def _step_columns(inp: ev.PlanInputs) -> list[str]:
-    return [s.out for s in inp.steps]
+    """Output columns of the steps: offshore, onshore, solar, loss of load, then any others."""
+    order = list(OUTPUT_COLUMN.values())
+    return sorted((s.out for s in inp.steps),
+                  key=lambda c: (order.index(c) if c in order else len(order), c))
 
 
 def dispatch_isolated(spark: SparkSession, data_dir: str) -> DataFrame:
