@@ -149,6 +149,20 @@ def _demand(p: Column) -> Column:
     return F.greatest((p - F.col("a")) / F.col("b"), F.lit(0.0))
 
 
+def _snap_to_costs(p: Column, steps: list[Step], rel: float = 1e-9) -> Column:
+    """``p`` replaced by a step cost that it equals up to rounding.
+
+    An isolated price a + bQ on a partly used step equals that step's cost
+    only up to rounding; a price a hair above the cost would count the step
+    as cheaper than the price and break the monotone net-export curve.
+    """
+    out = p
+    for c in sorted({s.cost for s in steps}):
+        near = F.abs(p - F.lit(c)) <= F.lit(rel * max(1.0, abs(c)))
+        out = F.when(near, F.lit(c)).otherwise(out)
+    return out
+
+
 def clear_competitive_coupled(hourly: DataFrame, steps: list[Step],
                               tau: float = DEFAULT_TRANSPORT_COST) -> DataFrame:
     """Welfare optimum per system-hour with trade at transport cost τ.
@@ -162,7 +176,7 @@ def clear_competitive_coupled(hourly: DataFrame, steps: list[Step],
     Zones at a jump share the remaining balance pro rata.
     """
     iso = clear_competitive_isolated(hourly, steps).repartition(*SYSTEM_HOUR)
-    z = iso.select(*ZONE_HOUR, "a", "b", *[s.u for s in steps], F.col("price").alias("p0"),
+    z = iso.select(*ZONE_HOUR, "a", "b", *[s.u for s in steps], _snap_to_costs(F.col("price"), steps).alias("p0"),
                    F.col("sales_mwh").alias("q0"), F.col("welfare").alias("iso_welfare"))
     p0, a, b = F.col("p0"), F.col("a"), F.col("b")
     t = F.lit(tau)

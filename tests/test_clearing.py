@@ -181,3 +181,92 @@ def test_capacitated_cournot_with_ample_capacity_equals_constant_cost(spark):
         assert r.sales_mwh == pytest.approx(s.sales_mwh, abs=1e-5)
         assert r.price == pytest.approx(s.price, abs=1e-5)
         assert not r.not_converged
+
+
+def test_competitive_isolated_worked_example(spark):
+    steps = _steps([1.0])
+    df = _hourly(spark, [(1, 2020, 1, "Z", 1, 0, 300, -2.5, 200), (1, 2020, 1, "Z", 2, 0, 300, -2.5, 80),
+                         (1, 2020, 1, "Z", 3, 0, None, None, 80)], 1)
+    got = {r.hour_of_year: r for r in clearing.clear_competitive_isolated(df, steps).collect()}
+    assert got[1].sales_mwh == pytest.approx(119.6) and got[1].price == pytest.approx(1.0)
+    assert got[1].welfare == pytest.approx(17880.2)
+    assert got[2].sales_mwh == pytest.approx(80.0) and got[2].price == pytest.approx(100.0)
+    assert got[3].sales_mwh is None
+
+
+def test_competitive_coupled_worked_example(spark):
+    steps = _steps([1.0])
+    df = _hourly(spark, [(1, 2020, 1, "A", 1, 0, 300, -2.5, 200), (1, 2020, 1, "B", 1, 0, 300, -2.5, 0)], 1)
+    got = {r.zone: r for r in clearing.clear_competitive_coupled(df, steps).collect()}
+    assert (got["A"].price, got["B"].price) == (pytest.approx(49.5), pytest.approx(50.5))
+    assert got["A"].net_export_mwh == pytest.approx(99.8)
+
+
+def _argmax_concave(f, lo, hi, iters=200):
+    for _ in range(iters):
+        m1, m2 = lo + (hi - lo) / 3, hi - (hi - lo) / 3
+        if f(m1) < f(m2):
+            lo = m1
+        else:
+            hi = m2
+    return f(0.5 * (lo + hi))
+
+
+def _zone_welfare(a, b, steps, x):
+    """Best a·Q + ½·b·Q² - merit cost(Q + x) of one zone exporting x."""
+    cap = sum(u for _, u in steps)
+
+    def cost(g):
+        total, rest = 0.0, g
+        for c, u in sorted(steps):
+            take = min(rest, u)
+            total += c * take
+            rest -= take
+        return total
+
+    lo, hi = max(0.0, -x), cap - x
+    if hi < lo - 1e-12:
+        return float("-inf")
+    return _argmax_concave(lambda q: a * q + 0.5 * b * q * q - cost(q + x), lo, max(lo, hi))
+
+
+def test_competitive_coupled_welfare_against_brute_force(spark):
+    rng = random.Random(19)
+    costs = [0.0, 20.0, 60.0]
+    steps = _steps(costs)
+    rows, cases = [], {}
+    for h in range(1, 41):
+        zones = {}
+        for z in "AB":
+            a, b = rng.uniform(60, 300), -rng.uniform(0.3, 3.0)
+            zones[z] = (a, b, [(c, rng.choice([0.0, rng.uniform(0, 120)])) for c in costs])
+            rows.append((1, 2020, 1, z, h, 0, a, b, *[u for _, u in zones[z][2]]))
+        cases[h] = zones
+    got = {(r.hour_of_year, r.zone): r for r in
+           clearing.clear_competitive_coupled(_hourly(spark, rows, 3), steps).collect()}
+    for h, zones in cases.items():
+        (aa, ba, sa), (ab, bb, sb) = zones["A"], zones["B"]
+        lo, hi = -sum(u for _, u in sb), sum(u for _, u in sa)
+        best = _argmax_concave(lambda x: _zone_welfare(aa, ba, sa, x) + _zone_welfare(ab, bb, sb, -x) - abs(x),
+                               lo, hi)
+        w = got[(h, "A")].system_welfare
+        assert w == pytest.approx(best, rel=1e-6, abs=1e-3), (h, zones)
+        assert w >= got[(h, "A")].iso_welfare + got[(h, "B")].iso_welfare - 1e-6
+
+
+def test_competitive_coupled_never_below_isolated(spark):
+    rng = random.Random(23)
+    costs = [0.0, 10.0, 10.0, 45.0]
+    steps = _steps(costs)
+    rows = []
+    for h in range(1, 121):
+        for z in "ABC":
+            rows.append((1, 2020, 1, z, h, 0, rng.uniform(20, 300), -rng.uniform(0.2, 4.0),
+                         *[rng.choice([0.0, 0.0, rng.uniform(0, 90)]) for _ in costs]))
+    out = clearing.clear_competitive_coupled(_hourly(spark, rows, 4), steps).collect()
+    by_hour = {}
+    for r in out:
+        by_hour.setdefault(r.hour_of_year, []).append(r)
+    for h, rs in by_hour.items():
+        assert abs(sum(r.net_export_mwh for r in rs)) < 1e-6, h
+        assert rs[0].system_welfare >= sum(r.iso_welfare for r in rs) - 1e-6, h
