@@ -270,3 +270,30 @@ def test_competitive_coupled_never_below_isolated(spark):
     for h, rs in by_hour.items():
         assert abs(sum(r.net_export_mwh for r in rs)) < 1e-6, h
         assert rs[0].system_welfare >= sum(r.iso_welfare for r in rs) - 1e-6, h
+
+
+def test_monopoly_worked_example_and_profit_maximum(spark):
+    steps = _steps([1.0, 30.0, 90.0])
+    rng = random.Random(29)
+    rows = [(1, 2020, 1, "Z", 1, 0, 300, -2.5, 200, 0, 0)]
+    for h in range(2, 61):
+        rows.append((1, 2020, 1, "Z", h, 0, rng.uniform(20, 300), -rng.uniform(0.2, 4.0),
+                     *[rng.choice([0.0, rng.uniform(0, 120)]) for _ in range(3)]))
+    got = {r.hour_of_year: r for r in clearing.clear_monopoly(_hourly(spark, rows, 3), steps).collect()}
+    assert got[1].sales_mwh == pytest.approx(59.8) and got[1].price == pytest.approx(150.5)
+    for row in rows:
+        a, b, us = row[6], row[7], list(zip([1.0, 30.0, 90.0], row[8:]))
+
+        def profit(q):
+            cost, rest = 0.0, q
+            for c, u in us:
+                take = min(rest, u)
+                cost += c * take
+                rest -= take
+            return (a + b * q) * q - cost
+
+        best = _argmax_concave(profit, 0.0, sum(u for _, u in us))
+        r = got[row[4]]
+        assert r.profit == pytest.approx(best, rel=1e-7, abs=1e-4)
+        assert r.welfare == pytest.approx(a * r.sales_mwh + 0.5 * b * r.sales_mwh ** 2 - (r.price * r.sales_mwh - r.profit),
+                                          rel=1e-9, abs=1e-6)
