@@ -19,9 +19,15 @@ RECOMMENDED_CONF = {
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "gridmarket") -> SparkSession:
-    """A local session with the recommended settings and the web UI off."""
+                  app_name: str = "gridmarket", memory: str = "12g") -> SparkSession:
+    """A local session with the recommended settings and the web UI off.
+
+    In local mode the one JVM runs every task, so its heap (``memory``) is
+    shared by all cores; Spark's 1 GiB default leaves sorts that spill too
+    little room. The heap size applies only when this call starts the JVM.
+    """
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+               .config("spark.driver.memory", memory)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores)))

@@ -24,6 +24,7 @@ from gridmarket.session import RECOMMENDED_CONF
 def spark() -> SparkSession:
     builder = (SparkSession.builder.master("local[*]").appName("gridmarket-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     for k, v in RECOMMENDED_CONF.items():
