@@ -108,9 +108,16 @@ def _write_panel(spark: SparkSession, t: Tables, elasticity: float, out: str, fa
     write_table(findings, f"{out}/findings")
     if fail_fast:
         quality.raise_if_findings(spark.read.parquet(f"{out}/findings"), "validate_exports")
-    panel, quarantine = pn.build_panel_frame(t, elasticity)
+    # The quarantine and the panel both read the cleaned series: each is cleaned
+    # once and kept (memory, then disk) until both are written. A lost block
+    # is recomputed from the exports.
+    series = [clean.clean_generation(t.gen_export).persist(), clean.clean_load(t.load_export).persist(),
+              clean.clean_prices(t.price_export).persist(), clean.clean_capacity(t.capacity_export).persist()]
+    panel, quarantine = pn.assemble_panel(*series, t.zone_registry, elasticity)
     write_table(quarantine, f"{out}/quarantine")
     write_table(panel, f"{out}/rows", partition_by=["year"])
+    for df in series:
+        df.unpersist()
 
 
 def build_panel(spark: SparkSession, data_dir: str, elasticity: float = pn.DEFAULT_ELASTICITY,
