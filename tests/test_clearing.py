@@ -297,3 +297,12 @@ def test_monopoly_worked_example_and_profit_maximum(spark):
         assert r.profit == pytest.approx(best, rel=1e-7, abs=1e-4)
         assert r.welfare == pytest.approx(a * r.sales_mwh + 0.5 * b * r.sales_mwh ** 2 - (r.price * r.sales_mwh - r.profit),
                                           rel=1e-9, abs=1e-6)
+
+
+def test_cournot_block_shrinks_with_system_size(spark):
+    from gridmarket.plans import cournot
+
+    small = _hourly(spark, [(1, 2020, 1, f"Z{i}", h, 0, 100, -1, 1) for i in range(3) for h in (1, 2)], 1)
+    assert cournot.hours_per_block(small) == cournot.HOURS_PER_BLOCK
+    big = _hourly(spark, [(1, 2020, 1, f"Z{i}", 1, 0, 100, -1, 1) for i in range(300)], 1)
+    assert cournot.hours_per_block(big) == cournot.CELL_BUDGET // (300 * 300)
