@@ -1 +1,7 @@
-"""streaming"""
+"""No stream operators.
+
+Exports arrive as bounded files and every job reads its inputs once. Hour
+numbering needs each complete series-year, so cleaning is a batch job. Newly
+delivered exports are added by rerunning the panel build, which replaces the
+panel.
+"""
