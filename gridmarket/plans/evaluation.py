@@ -21,6 +21,7 @@ from gridmarket.operators import capacity_plans as cp
 from gridmarket.operators.schedules import DEFAULT_SHED_PENALTY, DEFAULT_TRANSPORT_COST
 from gridmarket.plans import clearing as cl
 from gridmarket.plans.supply import Step, generation_steps, hourly_steps
+from gridmarket.sources.store import shared_dir
 
 
 @dataclass
@@ -39,10 +40,15 @@ class PlanInputs:
 
 def plan_inputs(panel: DataFrame, plan_capacity: DataFrame, zone_registry: DataFrame,
                 tech_params: DataFrame, avail_long: DataFrame, rate: float = cp.DEFAULT_RATE) -> PlanInputs:
+    # The plan side (valid plans, their capacities, scenarios and investment) is
+    # small next to the hours but feeds every branch of a clearing plan. It is
+    # checkpointed once to the shared folder, so each branch reads a short
+    # lineage instead of re-planning the validation.
+    shared_dir(panel.sparkSession)
     plans = cp.valid_plans(plan_capacity, zone_registry, tech_params)
-    summary = cp.capacity_summary(plan_capacity, zone_registry, tech_params, plans)
-    scenarios = cp.scenario_grid(plans, cp.complete_system_years(panel, zone_registry))
-    inv = cp.investment_cost(summary, tech_params, rate)
+    summary = cp.capacity_summary(plan_capacity, zone_registry, tech_params, plans).checkpoint()
+    scenarios = cp.scenario_grid(plans, cp.complete_system_years(panel, zone_registry)).checkpoint()
+    inv = cp.investment_cost(summary, tech_params, rate).checkpoint()
     return PlanInputs(panel, summary, scenarios, inv, generation_steps(tech_params), avail_long)
 
 
