@@ -306,3 +306,31 @@ def test_cournot_block_shrinks_with_system_size(spark):
     assert cournot.hours_per_block(small) == cournot.HOURS_PER_BLOCK
     big = _hourly(spark, [(1, 2020, 1, f"Z{i}", 1, 0, 100, -1, 1) for i in range(300)], 1)
     assert cournot.hours_per_block(big) == cournot.CELL_BUDGET // (300 * 300)
+
+
+def test_exact_best_response_matches_bisection():
+    import numpy as np
+
+    from gridmarket.plans import cournot
+
+    rng = np.random.default_rng(41)
+    H, Z = 500, 4
+    costs = np.array([0.0, 15.0, 15.0, 70.0])
+    A = rng.uniform(-20, 300, (H, Z))
+    w = 1.0 / (2.0 * rng.uniform(0.05, 4.0, (H, Z)))
+    caps = rng.uniform(0, 80, (H, costs.size)) * (rng.uniform(size=(H, costs.size)) > 0.3)
+    active = rng.uniform(size=(H, Z)) > 0.15
+    tau_z = np.array([0.0, 1.0, 1.0, 1.0])
+    got = cournot._best_response(A, tau_z, w, caps, costs, active)
+
+    net = np.where(active, A - tau_z, -np.inf)
+    lo = np.full(H, -1e4)
+    hi = np.full(H, 1e4)
+    for _ in range(200):
+        mid = 0.5 * (lo + hi)
+        d = np.where(active, np.maximum(net - mid[:, None], 0.0) * w, 0.0).sum(axis=1)
+        s = (caps * (costs[None, :] <= mid[:, None])).sum(axis=1)
+        lo, hi = np.where(d > s, mid, lo), np.where(d > s, hi, mid)
+    mu = 0.5 * (lo + hi)
+    want = np.where(active, np.maximum(net - mu[:, None], 0.0) * w, 0.0)
+    assert np.allclose(got, want, atol=1e-7)
