@@ -9,6 +9,8 @@ checkpoint folder unless a path is given.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -447,13 +449,16 @@ def audit_run(spark: SparkSession, data_dir: str, tol: float = au.DEFAULT_TOL,
         "zone_balance": audit_zone_balance(spark, data_dir, tol),
         "flows": audit_flows(spark, data_dir, tol),
     }
-    counts = []
-    for name, df in audits.items():
-        write_table(df.where("violated"), f"{out}/{name}")
-        counts.append(spark.read.parquet(f"{out}/{name}").groupBy("run_id").agg(F.count(F.lit(1)).alias(name)))
-    write_table(audit_bounds(spark, data_dir, tol), f"{out}/bounds")
-    write_table(audit_ownership(spark, data_dir, tol), f"{out}/ownership")
-    write_table(check_results(spark, data_dir), f"{out}/completeness")
+    writes = {name: df.where("violated") for name, df in audits.items()}
+    writes.update(bounds=audit_bounds(spark, data_dir, tol), ownership=audit_ownership(spark, data_dir, tol),
+                  completeness=check_results(spark, data_dir))
+    # The findings tables are independent small jobs: submitted from a few
+    # threads, Spark runs them side by side instead of leaving cores idle.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for done in [pool.submit(write_table, df, f"{out}/{name}") for name, df in writes.items()]:
+            done.result()
+    counts = [spark.read.parquet(f"{out}/{name}").groupBy("run_id").agg(F.count(F.lit(1)).alias(name))
+              for name in audits]
     neg = spark.read.parquet(f"{out}/bounds").groupBy("run_id").agg(F.sum("n_negative").alias("negatives"))
     own = spark.read.parquet(f"{out}/ownership").groupBy("run_id").agg(F.sum("n_rows").alias("ownership"))
     inc = spark.read.parquet(f"{out}/completeness").groupBy("run_id").agg(
