@@ -61,38 +61,64 @@ def _sum_once_per_system_hour(df: DataFrame, col: str) -> DataFrame:
     return per_hour.groupBy("plan_id", "year").agg(F.sum(col).alias(col))
 
 
-def scenario_objectives(inp: PlanInputs, model: str, tau: float = DEFAULT_TRANSPORT_COST,
-                        penalty: float = DEFAULT_SHED_PENALTY) -> DataFrame:
-    """Objective per scenario (plan_id, year, isolated) of one model: kind, investment, value."""
-    steps = inp.steps
+def operating_value(model: str, isolated: bool, cleared: DataFrame) -> DataFrame:
+    """(plan_id, year, op): the yearly operating part of a model's objective from its clearing.
+
+    ``cleared`` is the output of the model's clearing rule for one regime:
+    dispatch (least cost), competitive clearing (welfare), or monopoly /
+    capacitated Cournot clearing (cournot).
+    """
+    if model == "least_cost" and isolated:
+        return cleared.groupBy("plan_id", "year").agg(F.sum("operating_cost").alias("op"))
     if model == "least_cost":
-        iso = cl.dispatch_isolated(inp.hourly(True), steps, penalty).groupBy("plan_id", "year").agg(
-            F.sum("operating_cost").alias("op"))
-        cpl = _sum_once_per_system_hour(cl.dispatch_coupled(inp.hourly(False), steps, tau, penalty),
-                                        "system_cost").withColumnRenamed("system_cost", "op")
-        sign = 1.0
-    elif model == "welfare":
-        iso = cl.clear_competitive_isolated(inp.hourly(True), steps).groupBy("plan_id", "year").agg(
-            F.sum("welfare").alias("op"))
-        cpl = _sum_once_per_system_hour(cl.clear_competitive_coupled(inp.hourly(False), steps, tau),
-                                        "system_welfare").withColumnRenamed("system_welfare", "op")
-        sign = -1.0
-    elif model == "cournot":
-        mono = cl.clear_monopoly(inp.hourly(True), steps)
-        iso = mono.groupBy("plan_id", "year").agg(
+        return _sum_once_per_system_hour(cleared, "system_cost").withColumnRenamed("system_cost", "op")
+    if model == "welfare" and isolated:
+        return cleared.groupBy("plan_id", "year").agg(F.sum("welfare").alias("op"))
+    if model == "welfare":
+        return _sum_once_per_system_hour(cleared, "system_welfare").withColumnRenamed("system_welfare", "op")
+    if model == "cournot" and isolated:
+        return cleared.groupBy("plan_id", "year").agg(
             F.sum(F.col("welfare") + F.lit(0.5) * F.col("b") * F.col("sales_mwh") * F.col("sales_mwh")).alias("op"))
-        cpl = cournot_coupled_potential(inp, tau)
-        sign = -1.0
-    else:
-        raise ValueError(f"unknown model {model!r}")
-    ops = (iso.withColumn("isolated", F.lit(True))
-           .unionByName(cpl.withColumn("isolated", F.lit(False))))
+    if model == "cournot":
+        return cleared.groupBy("plan_id", "year").agg(F.sum("potential_term").alias("op"))
+    raise ValueError(f"unknown model {model!r}")
+
+
+def objectives_from(inp: PlanInputs, model: str, ops: DataFrame) -> DataFrame:
+    """Objective per scenario from (plan_id, year, isolated, op): investment added or subtracted."""
     out = inp.scenarios.join(ops, SCEN_KEY).join(inp.investment.select("plan_id", "investment_cost"), "plan_id")
-    value = F.col("investment_cost") + F.col("op") if sign > 0 else F.col("op") - F.col("investment_cost")
+    value = (F.col("investment_cost") + F.col("op") if model == "least_cost"
+             else F.col("op") - F.col("investment_cost"))
     return out.select("plan_id", "year", "isolated", "system_id", F.lit(cp.MODEL_KINDS[model]).alias("kind"),
                       "investment_cost", F.col("op").alias("operating_value"), value.alias("objective"))
 
 
+def cleared(inp: PlanInputs, model: str, isolated: bool, tau: float = DEFAULT_TRANSPORT_COST,
+            penalty: float = DEFAULT_SHED_PENALTY) -> DataFrame:
+    """The clearing rule of ``model`` applied to one regime's scenarios."""
+    hourly = inp.hourly(isolated)
+    if model == "least_cost":
+        return (cl.dispatch_isolated(hourly, inp.steps, penalty) if isolated
+                else cl.dispatch_coupled(hourly, inp.steps, tau, penalty))
+    if model == "welfare":
+        return (cl.clear_competitive_isolated(hourly, inp.steps) if isolated
+                else cl.clear_competitive_coupled(hourly, inp.steps, tau))
+    if model == "cournot":
+        from gridmarket.plans.cournot import clear_cournot_capacitated
+        return (cl.clear_monopoly(hourly, inp.steps) if isolated
+                else clear_cournot_capacitated(hourly, inp.steps, tau))
+    raise ValueError(f"unknown model {model!r}")
+
+
+def scenario_objectives(inp: PlanInputs, model: str, tau: float = DEFAULT_TRANSPORT_COST,
+                        penalty: float = DEFAULT_SHED_PENALTY) -> DataFrame:
+    """Objective per scenario (plan_id, year, isolated) of one model: kind, investment, value."""
+    ops = (operating_value(model, True, cleared(inp, model, True, tau, penalty)).withColumn("isolated", F.lit(True))
+           .unionByName(operating_value(model, False, cleared(inp, model, False, tau, penalty))
+                        .withColumn("isolated", F.lit(False))))
+    return objectives_from(inp, model, ops)
+
+
 def cournot_coupled_potential(inp: PlanInputs, tau: float = DEFAULT_TRANSPORT_COST) -> DataFrame:
     """Σ per coupled scenario of welfare + Σ ½·b·q² over firm sales (capacitated Cournot)."""
     from gridmarket.plans.cournot import clear_cournot_capacitated

@@ -36,3 +36,17 @@ def test_matched_flows_balance_every_zone(spark):
         n_zones[h] += x != 0
     for h, k in per_hour.items():
         assert k <= n_zones[h] - 1
+
+
+@pytest.mark.parametrize("model", ["least_cost", "welfare", "cournot"])
+def test_stored_objectives_equal_scenario_objectives(spark, small_dir, tmp_path, model):
+    from gridmarket import jobs
+    from gridmarket.plans import evaluation
+
+    stored = {(r.plan_id, r.year, r.isolated): r.value
+              for r in jobs.clear_scenarios(spark, small_dir, model, out_path=str(tmp_path)).collect()}
+    direct = {(r.plan_id, r.year, r.isolated): r.objective
+              for r in evaluation.scenario_objectives(jobs._plan_inputs(spark, small_dir), model).collect()}
+    assert stored.keys() == direct.keys() and stored
+    for k, v in direct.items():
+        assert stored[k] == pytest.approx(v, rel=1e-9)
