@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmarket.llm.pseudonyms import pseudonymise_documents
+from gridmarket.llm.quality_rules import judge_quality
+from gridmarket.llm.secret_scan import FORMATS, scan_secrets
 from gridmarket.llm.sharding import shards_by_bytes
 from gridmarket.llm.simhash import near_duplicate_groups
 from gridmarket.llm.url_rules import UrlRule, judge_urls, page_links
@@ -16,6 +19,9 @@ from gridmarket.llm.url_rules import UrlRule, judge_urls, page_links
 URL_RULES = (UrlRule("allow", "com/"), UrlRule("block", "example.com/en/"), UrlRule("allow", "www.example.com/en/"),
              UrlRule("block", "net/es/"), UrlRule("block", "net/fr/"))
 
+# The setting that holds the secret key of pseudonyms; the default only suits trials.
+PSEUDONYM_KEY, TRIAL_KEY = "spark.gridmarket.pseudonymKey", "trial key"
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -38,3 +44,26 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = shards_by_bytes(_table(spark, data_dir, "documents"), shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics and verdict of every document, with cutoffs certified on the labels."""
+    return judge_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced, and whether anything was."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64("text").alias("before"))
+    changed = pseudonymise_documents(docs, spark.conf.get(PSEUDONYM_KEY, TRIAL_KEY))
+    return changed.select("doc_id", "text", (F.xxhash64("text") != F.col("before")).alias("changed"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the known formats, and all spans as kind:start:end."""
+    found = scan_secrets(_table(spark, data_dir, "documents"))
+    kinds = [f.kind for f in FORMATS]
+    known = F.filter("spans", lambda s: s["rank"] < len(kinds))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(k) for k in kinds], F.sha2(listed(known), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
