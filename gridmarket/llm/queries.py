@@ -6,9 +6,12 @@ returns its operator's result for every row.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmarket.llm.bpe import encode_documents
 from gridmarket.llm.pseudonyms import pseudonymise_documents
 from gridmarket.llm.quality_rules import judge_quality
 from gridmarket.llm.secret_scan import FORMATS, scan_secrets
@@ -67,3 +70,16 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select("doc_id", *[count(k) for k in kinds], F.sha2(listed(known), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def token_digests(encoded: DataFrame) -> DataFrame:
+    """Number of tokens and digests of the ids and the decoded text of encoded documents."""
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded and decoded; the vocabulary lies in ``tokenizer_dir``, by default TOKENIZER_DIR."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_digests(encode_documents(_table(spark, data_dir, "documents"), tokenizer))
