@@ -79,10 +79,10 @@ def text_statistics(text: Column) -> Column:
     return F.struct(by_word.alias("by_word"), by_line.alias("by_line"), symbols.alias("n_symbols"))
 
 
-def _statistic(stats: str) -> Callable[[str], Column]:
-    places = {"n_words": "by_word.", "word_chars": "by_word.", "n_repeat_words": "by_word.", "n_lines": "by_line.",
-              "n_dup_lines": "by_line.", "n_symbols": ""}
-    return lambda name: F.col(f"{stats}.{places[name]}{name}")
+def _statistic(stats: Column) -> Callable[[str], Column]:
+    """The counts in a struct of ``text_statistics``, by name."""
+    part = dict.fromkeys(("n_words", "word_chars", "n_repeat_words"), "by_word") | dict.fromkeys(("n_lines", "n_dup_lines"), "by_line")
+    return lambda name: stats[part[name]][name] if name in part else stats[name]
 
 
 def base_failed(count: Callable[[str], Column]) -> Column:
@@ -134,13 +134,19 @@ def certified_cutoffs(holdout: DataFrame, stratum: str, metrics: Sequence[Metric
     return counts.select(stratum, *[strictest(m) for m in metrics])
 
 
-def _good_scores(docs: DataFrame, labels: DataFrame, count: Callable[[str], Column], id_column: str, stratum: str,
+def _good_scores(docs: DataFrame, labels: DataFrame, stats: Column, id_column: str, stratum: str,
                  metrics: Sequence[Metric]) -> DataFrame:
     """Stratum and scores of the documents labelled good that the fixed rules let pass."""
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select(
         F.col("doc_id").alias(id_column))
-    return (docs.join(good, id_column, "left_semi").where(~base_failed(count))
-            .select(F.coalesce(stratum, F.lit("")).alias("stratum"), *[m.score(count).alias(m.name) for m in metrics]))
+
+    def scores(stats: Column) -> Column:
+        count = _statistic(stats)
+        return F.when(~base_failed(count), F.array(F.struct(*[m.score(count).alias(m.name) for m in metrics])))
+
+    # A filter would be moved below this step and compute the statistics a second time.
+    return docs.join(good, id_column, "left_semi").select(
+        F.coalesce(stratum, F.lit("")).alias("stratum"), F.inline(let(stats, scores)))
 
 
 def _verdict(count: Callable[[str], Column], metrics: Sequence[Metric], cutoff: Callable[[str], Column]) -> Column:
@@ -166,10 +172,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     stats = scratch.keep(
         docs.select(F.col(id_column).alias("id"), F.col(stratum_column).alias("in_stratum"),
                     text_statistics(F.col(text_column)).alias("stats")), "statistics")
-    count = _statistic("stats")
-    cutoffs = scratch.keep(
-        certified_cutoffs(_good_scores(stats, labels, count, "id", "in_stratum", metrics), "stratum", metrics, **risk),
-        "cutoffs")
+    count = _statistic(F.col("stats"))
+    holdout = _good_scores(stats, labels, F.col("stats"), "id", "in_stratum", metrics)
+    cutoffs = scratch.keep(certified_cutoffs(holdout, "stratum", metrics, **risk), "cutoffs")
     judged = stats.join(cutoffs, F.coalesce("in_stratum", F.lit("")) == F.col("stratum"), "left")
     return judged.select(F.col("id").alias(id_column), *[count(s).alias(s) for s in STATISTICS],
                          base_failed(count).alias("base_failed"), _verdict(count, metrics, F.col).alias("kept"))
@@ -183,14 +188,12 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, id_column: str = "do
     all documents where they lie, without moving texts.
     """
     scratch = Scratch(docs.sparkSession, "quality-filter")
-    stats = free_name(docs, "stats")
-    count = _statistic(stats)
-    measured = docs.withColumn(stats, text_statistics(F.col(text_column)))
-    cutoffs = certified_cutoffs(_good_scores(measured, labels, count, id_column, stratum_column, metrics), "stratum",
-                                metrics, **risk)
-    packed = free_name(docs, "cutoffs")
-    names = [m.name for m in metrics]
-    table = scratch.keep(cutoffs.select(F.col("stratum").alias(free_name(docs, "in_stratum")),
-                                        F.struct(*names).alias(packed)), "cutoffs")
-    return (measured.join(table, F.coalesce(stratum_column, F.lit("")) == table[table.columns[0]], "left")
-            .where(_verdict(count, metrics, lambda name: F.col(f"{packed}.{name}"))).select(*docs.columns))
+    stats = text_statistics(F.col(text_column))
+    holdout = _good_scores(docs, labels, stats, id_column, stratum_column, metrics)
+    stratum, cutoffs = free_name(docs, "in_stratum"), free_name(docs, "cutoffs")
+    table = scratch.keep(
+        certified_cutoffs(holdout, "stratum", metrics, **risk)
+        .select(F.col("stratum").alias(stratum), F.struct(*[m.name for m in metrics]).alias(cutoffs)), "cutoffs")
+    keep = let(stats, lambda s: _verdict(_statistic(s), metrics, lambda name: F.col(cutoffs)[name]))
+    return (docs.join(table, F.coalesce(stratum_column, F.lit("")) == F.col(stratum), "left")
+            .where(keep).select(*docs.columns))

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.llm.bpe import encode_documents
+from gridmarket.llm.contamination import find_benchmark_items
+from gridmarket.llm.page_text import extract_page_text
 from gridmarket.llm.pseudonyms import pseudonymise_documents
+from gridmarket.llm.quality_model import score_quality
 from gridmarket.llm.quality_rules import judge_quality
 from gridmarket.llm.secret_scan import FORMATS, scan_secrets
 from gridmarket.llm.sharding import shards_by_bytes
@@ -72,14 +75,30 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
                         listed(F.col("spans")).alias("spans"))
 
 
-def token_digests(encoded: DataFrame) -> DataFrame:
-    """Number of tokens and digests of the ids and the decoded text of encoded documents."""
+def token_digests(encoded: DataFrame, *others: str) -> DataFrame:
+    """Number of tokens and digests of the ids and the decoded text of encoded documents, then ``others``."""
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"), *others)
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded and decoded; the vocabulary lies in ``tokenizer_dir``, by default TOKENIZER_DIR."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_digests(encode_documents(_table(spark, data_dir, "documents"), tokenizer))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    return extract_page_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; 0.3 and above counts as good."""
+    scores = score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of a document that holds a benchmark item."""
+    return find_benchmark_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
