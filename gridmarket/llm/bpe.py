@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from gridmarket.sources.store import shared_dir
 
 # How byte-level tokenizers part a text into words before they merge.
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 LEXICON_WORDS = 65_536
 LONGEST_ENTRY = 32  # bytes of a lexicon word
 REMEMBERED = 1_000_000  # words a task keeps the ids or counts of
@@ -38,6 +40,11 @@ class Vocabulary:
     def __init__(self, tokens: Sequence[bytes], merges: dict[tuple[int, int], tuple[int, int]], special: dict[str, int]):
         self.tokens, self.merges, self.special = tokens, merges, special
         self.of_byte = {t[0]: i for i, t in enumerate(tokens) if len(t) == 1}
+        self._byte_ids = np.array([self.of_byte.get(b, 0) for b in range(256)], np.int32)
+        # Merges by pair for searching, and the token each rank makes.
+        table = np.array(sorted((a << 32 | b, rank) for (a, b), (rank, _) in merges.items()), np.int64).reshape(-1, 2)
+        self._pairs, self._pair_ranks = np.ascontiguousarray(table[:, 0]), table[:, 1].astype(np.int32)
+        self._merged = np.array([new for _, new in merges.values()], np.int32)
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -55,9 +62,50 @@ class Vocabulary:
         ids = model["vocab"]
         return cls(tokens, {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}, special)
 
-    def merge(self, word: bytes) -> list[int]:
-        """A word's ids: the pair of lowest rank is merged first, the leftmost of equals, until none is left."""
-        ids = [self.of_byte[b] for b in word]
+    def merge(self, words: Sequence[bytes]) -> list[list[int]]:
+        """Each word's ids: the pair of lowest rank is merged first, the leftmost of equals, until none is left."""
+        out: list[list[int]] = [[]] * len(words)
+        by_length: dict[int, list[int]] = defaultdict(list)
+        for i, word in enumerate(words):
+            by_length[len(word) if len(word) <= 64 else 0].append(i)
+        for i in by_length.pop(0, ()):
+            out[i] = self._merge_long([self.of_byte[b] for b in words[i]])
+        for length, places in by_length.items():
+            letters = np.frombuffer(b"".join([words[i] for i in places]), np.uint8).reshape(-1, length)
+            for rows, ids in self._merge_rows(self._byte_ids[letters]):
+                for row, found in zip(rows.tolist(), ids.tolist()):
+                    out[places[row]] = found
+        return out
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair; the number of merges if it has none."""
+        key = left.astype(np.int64) << 32 | right
+        at = np.minimum(np.searchsorted(self._pairs, key), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == key, self._pair_ranks[at], len(self._pairs))
+
+    def _merge_rows(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merge words of one length side by side; yields row numbers and ids of those that are done."""
+        rows, none = np.arange(len(ids)), len(self._pairs)
+        ranks = self._ranks(ids[:, :-1], ids[:, 1:])
+        while ids.shape[1] > 1 and len(rows):
+            at = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(rows)), at]
+            done = best == none
+            if done.any():
+                yield rows[done], ids[done]
+                rows, ids, ranks, at, best = (x[~done] for x in (rows, ids, ranks, at, best))
+            # Each merge takes one place: what follows the pair moves up by one.
+            every, places = np.arange(len(rows)), np.arange(ids.shape[1] - 1)
+            ids = np.take_along_axis(ids, places + (places > at[:, None]), axis=1)
+            ids[every, at] = self._merged[best]
+            ranks = np.take_along_axis(ranks, places[:-1] + (places[:-1] >= at[:, None]), axis=1)
+            for first in (at - 1, at):
+                ok = (first >= 0) & (first < ids.shape[1] - 1)
+                ranks[every[ok], first[ok]] = self._ranks(ids[every[ok], first[ok]], ids[every[ok], first[ok] + 1])
+        yield rows, ids
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same merges from a queue, for words too long to look through for each merge."""
         after = [*range(1, len(ids)), -1]
         before = [*range(-1, len(ids) - 1)]
         queue = [(found[0], i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if (found := self.merges.get(pair))]
@@ -158,30 +206,55 @@ class Lexicon:
 
 
 class Encoder:
-    """Encodes and decodes whole texts; words are looked up once and remembered."""
+    """Encodes and decodes whole texts; what stands between two spaces is looked up once and remembered."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         self.vocabulary, self.lexicon = vocabulary, lexicon
-        self._words = regex.compile(WORDS)
         self._special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
-        self._known: dict[str, list[int]] = {}
-
-    def encode(self, text: str) -> list[int]:
-        parts = self._special.split(text) if self._special else [text]
-        out: list[int] = []
-        for i, part in enumerate(parts):
-            if i % 2:
-                out.append(self.vocabulary.special[part])
-                continue
-            words = self._words.findall(part)
-            if len(self._known) > REMEMBERED:
-                self._known = {}
-            new = [w for w in set(words) if w not in self._known]
-            raw = [w.encode() for w in new]
-            for word, data, ids in zip(new, raw, self.lexicon.find(raw) if raw else []):
-                self._known[word] = self.vocabulary.merge(data) if ids is None else ids
-            out.extend(chain.from_iterable(map(self._known.__getitem__, words)))
-        return out
+        self._known: dict[str, list[int]] = {}  # by piece, without the space before it
+        self._words: dict[str, list[int]] = {}
+        self._joined: set[str] = set()  # pieces that belong with their neighbours
+
+    def _pieces(self, text: str) -> list[str]:
+        """The text parted at single spaces between other characters, where words always part."""
+        pieces = text.split(" ")
+        for new in set(pieces).difference(self._known):
+            if not new or new[0].isspace() or new[-1].isspace():
+                self._joined.add(new)
+        return _SINGLE_SPACE.split(text) if not self._joined.isdisjoint(pieces) else pieces
+
+    def _learn(self, pieces: set[str], starts: set[str]) -> None:
+        """Remember the ids of pieces that follow a space, and of the words that texts start with."""
+        parted = {p: _WORD.findall(" " + p) for p in pieces}
+        new = [*{w for found in (*parted.values(), *map(_WORD.findall, starts)) for w in found}.difference(self._words)]
+        raw = [w.encode() for w in new]
+        self._words.update(zip(new, self.lexicon.find(raw)))
+        unseen = [(w, r) for w, r in zip(new, raw) if self._words[w] is None]
+        self._words.update(zip([w for w, _ in unseen], self.vocabulary.merge([r for _, r in unseen])))
+        for piece, found in parted.items():
+            self._known[piece] = self._words[found[0]] if len(found) == 1 else [i for w in found for i in self._words[w]]
+
+    def encode(self, texts: Sequence[str]) -> list[list[int]]:
+        """The ids of each text."""
+        if len(self._known) > REMEMBERED:
+            self._known, self._words, self._joined = {}, {}, set()
+        # Every second part is a special string.
+        parted = [[part if i % 2 else self._pieces(part) for i, part in enumerate(self._special.split(t) if self._special else [t])]
+                  for t in texts]
+        starts = {pieces[0] for parts in parted for pieces in parts[::2]}
+        self._learn(set().union(*(pieces[1:] for parts in parted for pieces in parts[::2])).difference(self._known), starts)
+        encoded = []
+        for parts in parted:
+            ids: list[int] = []
+            for i, part in enumerate(parts):
+                if i % 2:
+                    ids.append(self.vocabulary.special[part])
+                    continue
+                for word in _WORD.findall(part[0]):
+                    ids.extend(self._words[word])
+                ids.extend(chain.from_iterable(map(self._known.__getitem__, part[1:])))
+            encoded.append(ids)
+        return encoded
 
     def decode(self, ids: Sequence[int]) -> str:
         return b"".join(map(self.vocabulary.tokens.__getitem__, ids)).decode("utf-8", "replace")
@@ -237,18 +310,17 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
     """
     spark = docs.sparkSession
     vocabulary = Vocabulary.read(tokenizer)
-    entries = {(" " + w).encode(): vocabulary.merge((" " + w).encode()) for w in frequent_words(docs, text_column, lexicon_words)}
-    name = _share(spark, Lexicon.compile({w: ids for w, ids in entries.items() if len(w) <= LONGEST_ENTRY}))
+    words = [w for word in frequent_words(docs, text_column, lexicon_words) if len(w := f" {word}".encode()) <= LONGEST_ENTRY]
+    name = _share(spark, Lexicon.compile(dict(zip(words, vocabulary.merge(words)))))
     shipped = spark.sparkContext.broadcast((vocabulary.tokens, vocabulary.merges, vocabulary.special))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Vocabulary(*shipped.value), Lexicon.open(SparkFiles.get(name)))
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                ids = [np.array(encoder.encode(t or ""), np.int32) for t in part.column(1).to_pylist()]
-                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
-                texts = pa.array([encoder.decode(i.tolist()) for i in ids], pa.string())
+                ids = encoder.encode([t or "" for t in part.column(1).to_pylist()])
+                texts = pa.array([encoder.decode(i) for i in ids], pa.string())
+                lists = pa.array(ids, pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([part.column(0), lists, texts], names=["id", "ids", "decoded"])
 
     kind = docs.schema[id_column].dataType.simpleString()

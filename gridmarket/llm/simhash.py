@@ -172,9 +172,11 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
                     F.xxhash64(text_column).alias("text_hash")), "fingerprints")
     distinct = scratch.keep(rows.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct")
     roots = connected_components(near_links(distinct, scratch, max_distance), scratch, "a", "b")
-    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "id", F.coalesce("component", "fingerprint").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
+    rooted = scratch.keep(
+        distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
+        .select("fingerprint", "id", F.coalesce("component", "fingerprint").alias("root")), "rooted")
+    # Written, so that the join below can split the rows of a large component.
+    smallest = scratch.keep(rooted.groupBy("root").agg(F.min("id").alias("component_id")), "smallest")
     groups = scratch.keep(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"), "groups")
     return rows.join(groups, "fingerprint").select(
         F.col("id").alias(id_column), "fingerprint", "component_id", "root", "text_hash")
