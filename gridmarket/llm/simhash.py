@@ -81,7 +81,7 @@ def _near_pairs(cell: np.ndarray, prints: np.ndarray, max_distance: int) -> tupl
         tally = (rows[at] == rows[other]).sum(axis=1)
         hit = tally >= 8 - max_distance
         a, b = at[hit], other[hit]
-        near = np.bitwise_count(prints[a] ^ prints[b]) <= max_distance
+        near = np.bitwise_count((prints[a] ^ prints[b]).view(np.uint64)) <= max_distance
         left.append(a[near])
         right.append(b[near])
         step += 1
