@@ -128,11 +128,13 @@ def build_panel(spark: SparkSession, data_dir: str, elasticity: float = pn.DEFAU
 
     Next to the panel it writes the export findings (``findings``) and the
     zone-years left out with their reasons (``quarantine``). A rerun replaces
-    all three. With ``fail_fast`` any export finding stops the job before the
+    all three once the new ones are complete. With ``fail_fast`` any export finding stops the job before the
     panel is written. Returns the written panel, read back.
     """
     out = out_path or stored_panel_path(spark, data_dir, elasticity)
-    _write_panel(spark, Tables(spark, data_dir), elasticity, out, fail_fast)
+    staged = staging_path(out)
+    _write_panel(spark, Tables(spark, data_dir), elasticity, staged, fail_fast)
+    out = publish(spark, staged, out, replace=True)
     return spark.read.parquet(f"{out}/rows").select(*pn.PANEL_COLUMNS)
 
 
@@ -167,7 +169,9 @@ def inspection_series(spark: SparkSession, data_dir: str, zone: str | None = Non
     """
     panel = panel_frame(spark, data_dir)
     if zone is None or year is None:
-        first = panel.groupBy("zone").agg({"year": "min"}).orderBy("zone").limit(1).collect()
+        shown = panel if zone is None else panel.where(F.col("zone") == zone)
+        shown = shown if year is None else shown.where(F.col("year") == year)
+        first = shown.groupBy("zone").agg({"year": "min"}).orderBy("zone").limit(1).collect()
         if not first:
             return pn.inspection_series(panel, "", 0, month, columns)
         zone = first[0][0] if zone is None else zone
@@ -459,7 +463,8 @@ def audit_run(spark: SparkSession, data_dir: str, tol: float = au.DEFAULT_TOL,
             done.result()
     counts = [spark.read.parquet(f"{out}/{name}").groupBy("run_id").agg(F.count(F.lit(1)).alias(name))
               for name in audits]
-    neg = spark.read.parquet(f"{out}/bounds").groupBy("run_id").agg(F.sum("n_negative").alias("negatives"))
+    # Bounds also lists plans, whose ids are no run ids.
+    neg = spark.read.parquet(f"{out}/bounds").where("table != 'plan_capacity'").groupBy("run_id").agg(F.sum("n_negative").alias("negatives"))
     own = spark.read.parquet(f"{out}/ownership").groupBy("run_id").agg(F.sum("n_rows").alias("ownership"))
     inc = spark.read.parquet(f"{out}/completeness").groupBy("run_id").agg(
         F.sum(F.col("n_missing") + F.col("n_extra")).alias("incomplete"))
@@ -475,10 +480,11 @@ def audit_run(spark: SparkSession, data_dir: str, tol: float = au.DEFAULT_TOL,
 
 
 
-def _plan_inputs(spark: SparkSession, data_dir: str, panel_path: str | None = None) -> ev.PlanInputs:
+def _plan_inputs(spark: SparkSession, data_dir: str, panel_path: str | None = None,
+                 rate: float = cp.DEFAULT_RATE) -> ev.PlanInputs:
     t = Tables(spark, data_dir)
     panel = panel_frame(spark, data_dir, panel_path=panel_path)
-    return ev.plan_inputs(panel, t.plan_capacity, t.zone_registry, t.tech_params, pn.availability_long(panel))
+    return ev.plan_inputs(panel, t.plan_capacity, t.zone_registry, t.tech_params, pn.availability_long(panel), rate)
 
 
 def _step_columns(inp: ev.PlanInputs) -> list[str]:
@@ -540,9 +546,10 @@ def clear_cournot_capacitated(spark: SparkSession, data_dir: str, sweeps: int =
                     "not_converged")
 
 
-def rank_plans(spark: SparkSession, data_dir: str, model: str = "least_cost", k: int = 5) -> DataFrame:
+def rank_plans(spark: SparkSession, data_dir: str, model: str = "least_cost", k: int = 5,
+               rate: float = cp.DEFAULT_RATE) -> DataFrame:
     """Best k candidate plans per system, weather year and regime by the model's objective."""
-    return ev.rank_plans(_plan_inputs(spark, data_dir), model, k)
+    return ev.rank_plans(_plan_inputs(spark, data_dir, rate=rate), model, k)
 
 
 def _first_valid_plan(inp: ev.PlanInputs) -> int | None:
@@ -558,9 +565,10 @@ def replay_plan(spark: SparkSession, data_dir: str, plan_id: int | None = None,
     return ev.replay_plan(inp, -1 if pid is None else pid, isolated)
 
 
-def rank_plans_expected(spark: SparkSession, data_dir: str, isolated: bool = True, k: int = 5) -> DataFrame:
+def rank_plans_expected(spark: SparkSession, data_dir: str, isolated: bool = True, k: int = 5,
+                        rate: float = cp.DEFAULT_RATE) -> DataFrame:
     """Best k plans per system and regime by investment plus mean yearly operating cost."""
-    return ev.rank_plans_expected(_plan_inputs(spark, data_dir), isolated, k)
+    return ev.rank_plans_expected(_plan_inputs(spark, data_dir, rate=rate), isolated, k)
 
 
 def capacity_value(spark: SparkSession, data_dir: str, plan_id: int | None = None,
@@ -585,18 +593,27 @@ RESULTS_TABLE = "results"
 
 
 def _results_path(spark: SparkSession, data_dir: str, out_path: str | None) -> str:
-    return out_path or table_path(spark, RESULTS_TABLE, data_dir)
+    return out_path or table_path(spark, RESULTS_TABLE, data_dir, _clearing_inputs(spark, data_dir))
+
+
+def _clearing_inputs(spark: SparkSession, data_dir: str) -> str:
+    """Digest of every table that a clearing reads."""
+    names = ["plan_capacity", "tech_params"]
+    return inputs_fingerprint(spark, [*_panel_inputs(data_dir), *(f"{data_dir.rstrip('/')}/{n}.parquet" for n in names)])
 
 
 def clear_scenarios(spark: SparkSession, data_dir: str, model: str = "least_cost",
-                    out_path: str | None = None, resume: bool = False) -> DataFrame:
+                    out_path: str | None = None, resume: bool = False, rate: float = cp.DEFAULT_RATE) -> DataFrame:
     """Clear every scenario of every valid plan under one model and store the result tables.
 
-    The clearing reads the written panel of the data folder.
-    Returns the stored objective table of the model.
+    The clearing reads the written panel of the data folder. With ``resume``,
+    partitions finished from the same inputs and parameters are not redone,
+    also after a restart in another session. ``rate`` is the interest rate of
+    investments. Returns the stored objective table of the model.
     """
-    inp = _plan_inputs(spark, data_dir)
-    return rs.clear_and_store(spark, inp, model, _results_path(spark, data_dir, out_path), resume)
+    inp = _plan_inputs(spark, data_dir, rate=rate)
+    return rs.clear_and_store(spark, inp, model, _results_path(spark, data_dir, out_path), resume,
+                              inputs=f"{_clearing_inputs(spark, data_dir)}|{rate}")
 
 
 def select_scenario(spark: SparkSession, data_dir: str, model: str = "least_cost",
@@ -612,7 +629,10 @@ def select_scenario(spark: SparkSession, data_dir: str, model: str = "least_cost
     if objectives.limit(1).count() == 0:
         objectives = clear_scenarios(spark, data_dir, model, out_path=out)
     if plan_id is None or year is None:
-        first = (objectives.where(F.col("isolated") == isolated).orderBy("plan_id", "year")
+        shown = objectives.where(F.col("isolated") == isolated)
+        shown = shown if plan_id is None else shown.where(F.col("plan_id") == plan_id)
+        shown = shown if year is None else shown.where(F.col("year") == year)
+        first = (shown.orderBy("plan_id", "year")
                  .select("plan_id", "year").limit(1).collect())
         if not first:
             return rs.select_scenario(spark, out, model, -1, -1, isolated)

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest row count of a dimension table that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest table, in bytes, that is shipped whole to every task.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its values take at most ``max_bytes``, else ``df`` unchanged.
 
-    The count reads only ``df`` (a dimension table), so the check is cheap; past
-    the bound the join falls back to a shuffle join that adaptive execution can
-    still split on skew.
+    One aggregate over ``df`` (a dimension table) adds up 16 bytes per value and
+    the length of texts; past the bound the join falls back to a shuffle join
+    that adaptive execution can still split on skew.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, T.StringType)]
+    size = df.agg(F.sum(sum(texts, F.lit(16 * len(df.columns))).cast("bigint"))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

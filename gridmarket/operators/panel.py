@@ -51,12 +51,15 @@ def assemble_panel(gen: DataFrame, load: DataFrame, prices: DataFrame, capacity:
                                          F.col("n_hours").alias("load_hours"))
     p = _with_hours(prices, "market").select("market", "year", "hour_of_year", "price",
                                              F.col("n_hours").alias("price_hours"))
+    # One market can hold most zones: dealing its prices out by hour as well keeps
+    # the join from gathering all its hours of a year in one task.
+    p = p.where(F.col("price_hours") == hours).repartition("market", "year", "hour_of_year")
     zones = registry.select("zone", "market")
     cap = capacity.select("zone", "year", "offshore_mw", "onshore_mw", "solar_mw")
     joined = (g.where(F.col("gen_hours") == hours)
               .join(l.where(F.col("load_hours") == hours), ["zone", "year", "hour_of_year"])
               .join(zones, "zone")
-              .join(p.where(F.col("price_hours") == hours), ["market", "year", "hour_of_year"])
+              .join(p, ["market", "year", "hour_of_year"])
               .join(cap, ["zone", "year"]))
     panel = joined.select(
         "zone", "year", "hour_of_year", "start_ts", "month", "day", "load_mwh",

@@ -16,6 +16,8 @@ when it might.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -106,15 +108,15 @@ def _welfare(q: Column, gen_cost: Column) -> Column:
     return F.col("a") * q + F.lit(0.5) * F.col("b") * q * q - gen_cost
 
 
-def clear_competitive_isolated(hourly: DataFrame, steps: list[Step]) -> DataFrame:
+def clear_competitive_isolated(hourly: DataFrame, steps: list[Step], keep: Sequence[str] = ()) -> DataFrame:
     """Welfare optimum per zone-hour without trade against P = a + bQ.
 
     Group output = clamp(max(0, (c - a)/b) - B, 0, size): every step cheaper
-    than the price runs. Null curves give null outputs.
+    than the price runs. Null curves give null outputs. Columns in ``keep`` are passed on.
     """
     has_curve = F.col("b").isNotNull() & F.col("a").isNotNull()
     outs = {n: F.when(has_curve, c) for n, c in merit_order(steps, _curve_target(1.0)).items()}
-    df = hourly.select(*ZONE_HOUR, "system_id", "a", "b", *[F.col(s.u) for s in steps],
+    df = hourly.select(*ZONE_HOUR, "system_id", *keep, "a", "b", *[F.col(s.u) for s in steps],
                        *[c.alias(n) for n, c in outs.items()])
     q = total(F.col(s.out) for s in steps)
     cost = total(F.lit(s.cost) * F.col(s.out) for s in steps)
@@ -174,9 +176,17 @@ def clear_competitive_coupled(hourly: DataFrame, steps: list[Step],
     breakpoints (jump, slope change); a running sum over the sorted
     breakpoints of the system-hour gives F at each one, and λ is its root.
     Zones at a jump share the remaining balance pro rata.
+
+    A zone without a demand curve buys nothing and has a null price, but its
+    steps still supply the other zones.
     """
-    iso = clear_competitive_isolated(hourly, steps).repartition(*SYSTEM_HOUR)
-    z = iso.select(*ZONE_HOUR, "a", "b", *[s.u for s in steps], _snap_to_costs(F.col("price"), steps).alias("p0"),
+    # Without a curve, demand ends just below the cheapest step: it never meets a supply.
+    has_curve = F.col("a").isNotNull() & F.col("b").isNotNull()
+    no_demand = min((s.cost for s in steps), default=0.0) - 1.0
+    curved = hourly.withColumns({"has_curve": has_curve, "a": F.when(has_curve, F.col("a")).otherwise(no_demand),
+                                 "b": F.when(has_curve, F.col("b")).otherwise(-1.0)})
+    iso = clear_competitive_isolated(curved, steps, ["has_curve"]).repartition(*SYSTEM_HOUR)
+    z = iso.select(*ZONE_HOUR, "has_curve", "a", "b", *[s.u for s in steps], _snap_to_costs(F.col("price"), steps).alias("p0"),
                    F.col("sales_mwh").alias("q0"), F.col("welfare").alias("iso_welfare"))
     p0, a, b = F.col("p0"), F.col("a"), F.col("b")
     t = F.lit(tau)
@@ -195,13 +205,12 @@ def clear_competitive_coupled(hourly: DataFrame, steps: list[Step],
     events = z.select(*SYSTEM_HOUR, (a / b).alias("c0"), (F.lit(-1.0) / b).alias("s0"),
                       F.explode(F.array_compact(F.array(*ev))).alias("e"))
     # Baseline (all zones importing at λ → -∞) is F = Σ a/b + λ Σ -1/b.
-    base = z.groupBy(*SYSTEM_HOUR).agg(F.sum(a / b).alias("C0"), F.sum(F.lit(-1.0) / b).alias("S0"),
-                                       F.count_if(b.isNull() | a.isNull()).alias("n_null"))
+    base = z.groupBy(*SYSTEM_HOUR).agg(F.sum(a / b).alias("C0"), F.sum(F.lit(-1.0) / b).alias("S0"))
     pts = events.groupBy(*SYSTEM_HOUR, F.col("e.x").alias("x")).agg(
         F.sum("e.j").alias("J"), F.sum("e.d").alias("D"), F.sum(F.col("e.d") * F.col("e.x")).alias("DX"))
     w = Window.partitionBy(*SYSTEM_HOUR).orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
     pts = pts.join(base, SYSTEM_HOUR).select(
-        *SYSTEM_HOUR, "x", "J", "n_null", "C0", "S0",
+        *SYSTEM_HOUR, "x", "J", "C0", "S0",
         F.sum("J").over(w).alias("cJ"), F.sum("D").over(w).alias("cD"), F.sum("DX").over(w).alias("cDX"),
         (F.sum("D").over(w) - F.col("D")).alias("cD_prev"))
     f_plus = F.col("C0") + F.col("S0") * F.col("x") + F.col("cJ") + F.col("x") * F.col("cD") - F.col("cDX")
@@ -210,17 +219,17 @@ def clear_competitive_coupled(hourly: DataFrame, steps: list[Step],
                      (F.col("S0") + F.col("cD")).alias("slope_after"))
     root = pts.groupBy(*SYSTEM_HOUR).agg(
         F.min_by(F.struct("x", "Fm", "slope_before"), F.when(F.col("Fp") >= 0, F.col("x"))).alias("r"),
-        F.max_by(F.struct("x", "Fp", "slope_after"), F.col("x")).alias("last"),
-        F.max("n_null").alias("n_null"))
+        F.max_by(F.struct("x", "Fp", "slope_after"), F.col("x")).alias("last"))
     lam_found = F.when((F.col("r.Fm") > 0) & (F.col("r.slope_before") > 0),
                        F.col("r.x") - F.col("r.Fm") / F.col("r.slope_before")).otherwise(F.col("r.x"))
     lam_last = F.when((F.col("last.Fp") < 0) & (F.col("last.slope_after") > 0),
                       F.col("last.x") - F.col("last.Fp") / F.col("last.slope_after")).otherwise(F.col("last.x"))
-    lam = F.when(F.col("n_null") == 0, F.when(F.col("r").isNotNull(), lam_found).otherwise(lam_last))
+    lam = F.when(F.col("r").isNotNull(), lam_found).otherwise(lam_last)
     root = root.select(*SYSTEM_HOUR, lam.alias("lam"))
     j = z.join(root, SYSTEM_HOUR)
     lamc = F.col("lam")
-    p = clamp(p0, lamc - t, lamc)
+    # (cost + τ) - τ can round off the cost, which would leave the step at the margin out.
+    p = _snap_to_costs(clamp(p0, lamc - t, lamc), steps)
     j = j.select("*", p.alias("price"))
     pc = F.col("price")
     dem = _demand(pc)
@@ -239,7 +248,8 @@ def clear_competitive_coupled(hourly: DataFrame, steps: list[Step],
     zone_value = (_welfare(F.col("sales_mwh"), merit_cost(steps, F.col("generation_mwh")))
                   - t * F.greatest(F.col("net_export_mwh"), F.lit(0.0)))
     sys_welfare = F.sum(zone_value).over(w_sys)
-    return j.select(*ZONE_HOUR, "sales_mwh", "generation_mwh", "net_export_mwh", "price",
+    return j.select(*ZONE_HOUR, "sales_mwh", "generation_mwh", "net_export_mwh",
+                    F.when(F.col("has_curve"), F.col("price")).alias("price"),
                     sys_welfare.alias("system_welfare"), "iso_welfare")
 
 

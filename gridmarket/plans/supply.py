@@ -7,10 +7,9 @@ per technology): the technology list is the fixed-size parameter table, so
 the merit order becomes plain column arithmetic inside whole-stage codegen,
 with no window or sort per zone-hour.
 
-Scale: the only wide join multiplies panel hours by the plans of each zone.
-The plan side (plans × zones × years) is broadcast when a count shows it is
-small; past the bound the panel is salted by hour so one zone with many
-plans is spread over many tasks.
+Scale: the only wide join multiplies panel hours by the plans cleared in
+them. The plan side (plans × zones × years) is broadcast when its counted
+size is small; past the bound adaptive execution splits zones with many plans.
 """
 
 from __future__ import annotations
@@ -22,13 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmarket.functions.formulas import clamp
-from gridmarket.operators.joins import BROADCAST_MAX_ROWS
+from gridmarket.operators.joins import bounded_broadcast
 from gridmarket.operators.panel import AVAILABILITY_OF, LOSS_OF_LOAD
 
 # Output column of each generation technology in dispatch tables.
 OUTPUT_COLUMN = {"Wind offshore": "offshore_mwh", "Wind onshore": "onshore_mwh",
                  "Photovoltaics": "solar_mwh", "Loss of Load": "loss_of_load_mwh"}
-SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -83,15 +81,10 @@ def hourly_steps(panel: DataFrame, summary: DataFrame, scenarios: DataFrame, ste
     hours = panel.select("zone", "year", "hour_of_year", "load_mwh",
                          F.col("demand_intercept").alias("a"), F.col("demand_slope").alias("b"),
                          *[_availability(s).alias(f"av{s.index}") for s in steps])
-    # The plan side has one row per plan and zone: its size is checked before it is broadcast.
-    n = caps.limit(BROADCAST_MAX_ROWS + 1).count()
-    if n <= BROADCAST_MAX_ROWS:
-        expanded = hours.join(F.broadcast(caps), "zone")
-    else:
-        salted_hours = hours.withColumn("salt", F.pmod(F.col("hour_of_year"), F.lit(SALTS)))
-        salted_plans = caps.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        expanded = salted_hours.join(salted_plans, ["zone", "salt"]).drop("salt")
-    joined = expanded.join(scen, ["plan_id", "year"])
+    # Capacities meet their weather years first, so that hours are multiplied only by
+    # the plans cleared in them and each row already has its scenario.
+    plans = bounded_broadcast(caps.join(scen, "plan_id"))
+    joined = hours.join(plans, ["zone", "year"])
     return joined.select("plan_id", "year", "system_id", "zone", "hour_of_year", "load_mwh", "a", "b",
                          *[(F.col(f"av{s.index}") * F.col(s.cap)).alias(s.u) for s in steps])
 

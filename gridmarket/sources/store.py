@@ -20,14 +20,16 @@ from pyspark.sql import types as T
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; made on a local session when unset."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current.rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        return named.rstrip("/")
+    if sc.getCheckpointDir():  # Spark adds a folder of the session to the one that was set
+        return sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="gridmarket-")
     sc.setCheckpointDir(folder)
-    return (sc.getCheckpointDir() or folder).rstrip("/")
+    return folder
 
 
 def table_path(spark: SparkSession, name: str, *scope: str) -> str:
@@ -84,14 +86,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def publish(spark: SparkSession, staged: str, final: str) -> str:
+def publish(spark: SparkSession, staged: str, final: str, replace: bool = False) -> str:
     """Move a fully written table into place unless another run already did.
 
-    Returns the path to read: ``final``, or ``staged`` when ``final`` is taken
-    by an unfinished write.
+    What an unfinished write left there, or with ``replace`` an older table, is
+    set aside under a new name. Returns the path to read.
     """
     src, fs = _fs(spark, staged)
     dst, _ = _fs(spark, final)
+    if fs.exists(dst) and (replace or not is_complete(spark, f"{final}/rows")):
+        fs.rename(dst, _fs(spark, f"{final}.replaced-{uuid.uuid4().hex[:12]}")[0])
     if not fs.exists(dst):
         fs.mkdirs(dst.getParent())
         if fs.rename(src, dst):

@@ -334,3 +334,38 @@ def test_exact_best_response_matches_bisection():
     mu = 0.5 * (lo + hi)
     want = np.where(active, np.maximum(net - mu[:, None], 0.0) * w, 0.0)
     assert np.allclose(got, want, atol=1e-7)
+
+
+def test_coupled_welfare_without_a_curve_and_with_fractional_costs(spark):
+    """Net exports add up to 0 and welfare is best for costs that τ rounds, also when a zone has no demand curve."""
+    rng = random.Random(37)
+    costs = [0.5, 0.9, 60.1]
+    rows, cases = [], {}
+    for h in range(1, 41):
+        zones = {z: (rng.uniform(2, 300), -rng.uniform(0.3, 3.0), [(c, rng.choice([0.0, rng.uniform(0, 120)])) for c in costs])
+                 for z in "AB"}
+        zones["C"] = (None, None, [(c, rng.choice([0.0, rng.uniform(0, 50)])) for c in costs])
+        cases[h] = zones
+        rows += [(1, 2020, 1, z, h, 0, a, b, *[u for _, u in us]) for z, (a, b, us) in zones.items()]
+    got = {}
+    for r in clearing.clear_competitive_coupled(_hourly(spark, rows, 3), _steps(costs)).collect():
+        got.setdefault(r.hour_of_year, {})[r.zone] = r
+    for h, zones in cases.items():
+        assert abs(sum(r.net_export_mwh for r in got[h].values())) < 1e-6, h
+        assert got[h]["C"].sales_mwh == 0 and got[h]["C"].price is None
+
+        def best_with(supplied):
+            """Welfare of A and B when C sends ``supplied`` to A or B, whichever uses it better."""
+            (aa, ba, sa), (ab, bb, sb), (_, _, sc) = (zones[z] for z in "ABC")
+            cost, rest = 0.0, supplied
+            for c, u in sorted(sc):
+                cost += c * min(rest, u)
+                rest -= min(rest, u)
+            own = lambda x: _zone_welfare(aa, ba, sa, x) + _zone_welfare(ab, bb, sb, -x - supplied)
+            # A's net export x runs from taking all of C and B to sending all it has.
+            flows = lambda x: max(x, 0.0) + max(-x - supplied, 0.0) + supplied
+            return _argmax_concave(lambda x: own(x) - flows(x), -supplied - sum(u for _, u in sb), sum(u for _, u in sa), 40) - cost
+
+        best = _argmax_concave(best_with, 0.0, sum(u for _, u in zones["C"][2]), 30) if h <= 2 else None
+        if best is not None:
+            assert got[h]["A"].system_welfare == pytest.approx(best, rel=1e-4, abs=0.5), h

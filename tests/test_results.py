@@ -1,12 +1,16 @@
-"""Flows assigned to a cleared system-hour carry exactly each zone's net export."""
+"""Stored market results: flows carry each zone's net export, and stopped runs go on where they stopped."""
 
 from __future__ import annotations
 
 import random
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
+from gridmarket import jobs
+from gridmarket.plans import results
 from gridmarket.plans.results import matched_flows
 
 
@@ -50,3 +54,46 @@ def test_stored_objectives_equal_scenario_objectives(spark, small_dir, tmp_path,
     assert stored.keys() == direct.keys() and stored
     for k, v in direct.items():
         assert stored[k] == pytest.approx(v, rel=1e-9)
+
+
+def test_stopped_clearing_goes_on_where_it_stopped(spark, small_dir, tmp_path, monkeypatch):
+    inp = jobs._plan_inputs(spark, small_dir)
+    first = inp.scenarios.agg(F.min("plan_id")).first()[0]
+    few = replace(inp, scenarios=inp.scenarios.where(F.col("plan_id") == first))
+    years = sorted(r.year for r in few.scenarios.select("year").distinct().collect())
+    done, clear = [], results.scenario_tables
+
+    def stopping(part, model, isolated, cached):
+        if len(done) == 1 and stop:
+            raise RuntimeError("stopped")
+        done.append((isolated, sorted(r.year for r in part.scenarios.select("year").distinct().collect())))
+        return clear(part, model, isolated, cached)
+
+    monkeypatch.setattr(results, "scenario_tables", stopping)
+    run = lambda inputs, resume, scenarios=few: results.clear_and_store(
+        spark, scenarios, "least_cost", str(tmp_path / "out"), resume, years_per_batch=1, inputs=inputs).count()
+    stop = True
+    with pytest.raises(RuntimeError):
+        run("a", False)
+    stop = False
+    scenarios = few.scenarios.count()
+    assert run("a", True) == scenarios and len(done) == len(set(map(str, done))) == 2 * len(years)
+    assert run("a", True) == scenarios and len(done) == 2 * len(years)  # nothing is redone
+    both = replace(inp, scenarios=inp.scenarios.where(F.col("year").isin(years[:1])))
+    assert run("b", True, both) == both.scenarios.count() > scenarios / len(years)  # an added plan is cleared
+    stop = True
+    done[:] = done[:1]
+    with pytest.raises(RuntimeError):
+        run("b", False, both)  # a fresh run first takes back what was finished
+    done.clear()
+    stop = False
+    run("b", True, both)
+    assert [isolated for isolated, _ in done] == [False]
+
+
+def test_run_audit_leaves_out_plans(spark, small_dir, tmp_path):
+    summary = {r.run_id: r for r in jobs.audit_run(spark, small_dir, out_path=str(tmp_path / "audits")).collect()}
+    expected = defaultdict(int)
+    for r in jobs.audit_bounds(spark, small_dir).where("table != 'plan_capacity'").collect():
+        expected[r.run_id] += r.n_negative
+    assert summary and all(r.negatives == expected[i] for i, r in summary.items())
