@@ -17,12 +17,13 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmarket.llm.common import Scratch
 from gridmarket.sources.store import shared_dir
 
 # How byte-level tokenizers part a text into words before they merge.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-LEXICON_WORDS = 65_536
+LEXICON_WORDS = 262_144
 LONGEST_ENTRY = 32  # bytes of a lexicon word
 REMEMBERED = 1_000_000  # words a task keeps the ids or counts of
 
@@ -213,15 +214,19 @@ class Encoder:
         self._special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
         self._known: dict[str, list[int]] = {}  # by piece, without the space before it
         self._words: dict[str, list[int]] = {}
-        self._joined: set[str] = set()  # pieces that belong with their neighbours
 
-    def _pieces(self, text: str) -> list[str]:
-        """The text parted at single spaces between other characters, where words always part."""
+    def _pieces(self, text: str, unknown: set[str]) -> list[str]:
+        """The text parted at single spaces between other characters, where words always part.
+
+        Pieces without known ids are added to ``unknown``.
+        """
         pieces = text.split(" ")
-        for new in set(pieces).difference(self._known):
-            if not new or new[0].isspace() or new[-1].isspace():
-                self._joined.add(new)
-        return _SINGLE_SPACE.split(text) if not self._joined.isdisjoint(pieces) else pieces
+        new = set(pieces).difference(self._known)
+        if any(not p or p[0].isspace() or p[-1].isspace() for p in new):  # belongs with its neighbours
+            pieces = _SINGLE_SPACE.split(text)
+            new = set(pieces).difference(self._known)
+        unknown |= new
+        return pieces
 
     def _learn(self, pieces: set[str], starts: set[str]) -> None:
         """Remember the ids of pieces that follow a space, and of the words that texts start with."""
@@ -237,12 +242,13 @@ class Encoder:
     def encode(self, texts: Sequence[str]) -> list[list[int]]:
         """The ids of each text."""
         if len(self._known) > REMEMBERED:
-            self._known, self._words, self._joined = {}, {}, set()
+            self._known, self._words = {}, {}
+        unknown: set[str] = set()
         # Every second part is a special string.
-        parted = [[part if i % 2 else self._pieces(part) for i, part in enumerate(self._special.split(t) if self._special else [t])]
+        parted = [[part if i % 2 else self._pieces(part, unknown) for i, part in enumerate(self._special.split(t) if self._special else [t])]
                   for t in texts]
         starts = {pieces[0] for parts in parted for pieces in parts[::2]}
-        self._learn(set().union(*(pieces[1:] for parts in parted for pieces in parts[::2])).difference(self._known), starts)
+        self._learn(unknown, starts)
         encoded = []
         for parts in parted:
             ids: list[int] = []
@@ -261,9 +267,11 @@ class Encoder:
 
 
 def frequent_words(docs: DataFrame, text_column: str, limit: int) -> list[str]:
-    """The most frequent words that follow a space, counted over all whole texts; ties by the word.
+    """Up to ``limit`` most frequent words between spaces, counted over all whole texts.
 
-    Only words of letters are taken. Counts are summed in each task first.
+    Only words of letters are taken. Counts are summed in each task first. They
+    are ranked by their logarithm in steps, and all words of a step are taken or
+    none, so only the chosen words ever reach the driver.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
@@ -280,8 +288,19 @@ def frequent_words(docs: DataFrame, text_column: str, limit: int) -> list[str]:
                     counts.clear()
         yield rows()
 
-    totals = docs.select(text_column).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in totals.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    scratch = Scratch(docs.sparkSession, "word-counts")
+    totals = scratch.keep(
+        docs.select(text_column).mapInArrow(count, "word string, n bigint").groupBy("word")
+        .agg(F.floor(16 * F.log2(F.sum("n"))).alias("step")), "totals")
+    taken, least = 0, None
+    for row in sorted(totals.groupBy("step").count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > limit:
+            break
+        least = row.step
+    words = [] if least is None else [r.word for r in totals.where(F.col("step") >= least).select("word").collect()]
+    scratch.drop("totals")
+    return words
 
 
 def _share(spark: SparkSession, lexicon: Lexicon) -> str:
