@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import heapq
 import json
 import re
@@ -335,12 +336,17 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Vocabulary(*shipped.value), Lexicon.open(SparkFiles.get(name)))
-        for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                ids = encoder.encode([t or "" for t in part.column(1).to_pylist()])
-                texts = pa.array([encoder.decode(i) for i in ids], pa.string())
-                lists = pa.array(ids, pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([part.column(0), lists, texts], names=["id", "ids", "decoded"])
+        # The remembered ids are many lists without cycles, which the collector would walk in vain.
+        gc.disable()
+        try:
+            for batch in batches:
+                for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                    ids = encoder.encode([t or "" for t in part.column(1).to_pylist()])
+                    texts = pa.array([encoder.decode(i) for i in ids], pa.string())
+                    lists = pa.array(ids, pa.list_(pa.int32()))
+                    yield pa.RecordBatch.from_arrays([part.column(0), lists, texts], names=["id", "ids", "decoded"])
+        finally:
+            gc.enable()
 
     kind = docs.schema[id_column].dataType.simpleString()
     return (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
