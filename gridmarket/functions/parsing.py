@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 # groups of three), optional dot fraction.
 NUMBER_PATTERN = r"^-?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]+)?$"
 
-# Month abbreviations used in export dates, January to December.
-MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
-                       "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -29,11 +25,6 @@ def trimmed(c: Column | str) -> Column:
     return F.trim(_col(c))
 
 
-def is_valid_number(c: Column | str) -> Column:
-    """True where the trimmed text is a well-formed measure, null where it is null."""
-    return trimmed(c).rlike(NUMBER_PATTERN)
-
-
 def is_padded(c: Column | str) -> Column:
     """True where the text carries leading or trailing blanks."""
     return _col(c) != trimmed(c)

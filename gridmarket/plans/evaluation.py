@@ -119,13 +119,6 @@ def scenario_objectives(inp: PlanInputs, model: str, tau: float = DEFAULT_TRANSP
     return objectives_from(inp, model, ops)
 
 
-def cournot_coupled_potential(inp: PlanInputs, tau: float = DEFAULT_TRANSPORT_COST) -> DataFrame:
-    """Σ per coupled scenario of welfare + Σ ½·b·q² over firm sales (capacitated Cournot)."""
-    from gridmarket.plans.cournot import clear_cournot_capacitated
-    res = clear_cournot_capacitated(inp.hourly(False), inp.steps, tau)
-    return res.groupBy("plan_id", "year").agg(F.sum("potential_term").alias("op"))
-
-
 def rank_plans(inp: PlanInputs, model: str = "least_cost", k: int = 5) -> DataFrame:
     """Best k plans per system, year and regime by the model's objective; ties by plan_id."""
     obj = scenario_objectives(inp, model)

@@ -34,10 +34,3 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
-
-
-def apply_recommended(spark: SparkSession) -> SparkSession:
-    """Set the recommended runtime SQL settings on an existing session."""
-    for k, v in RECOMMENDED_CONF.items():
-        spark.conf.set(k, v)
-    return spark
