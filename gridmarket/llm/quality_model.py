@@ -156,8 +156,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     """(id_column, held_out, score), one row per input row.
 
     ``labels`` (doc_id, quality 0 or 1) teaches the model, without the held-out
-    ids. It is fitted on up to ``sample_rows`` labelled documents, those whose
-    hashed ids come first; every document is scored, on its whole text alone.
+    ids. It is fitted on up to ``sample_rows`` labelled documents, chosen by
+    their hashed ids; every document is scored, on its whole text alone.
     Null and empty texts are scored like a text without words. Null labels are
     ignored and contradicting labels of one document are all used. Other
     columns are ignored; without labels all scores are 0.5.
@@ -170,7 +170,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
     rows = scratch.keep(docs.select(F.col(id_column).alias("id"), features(text_column).alias("features")), "features")
     known = labels.where("quality in (0, 1)").select(F.col("doc_id").alias("id"), F.col("quality").cast("double").alias("label"))
-    sample = (rows.where(~is_held_out(F.col("id"))).join(known, "id").orderBy(F.xxhash64("id"), "id", "label")
+    taught = rows.where(~is_held_out(F.col("id"))).join(known, "id")
+    # A share by hash instead of an ordered limit, for which every partition would send the driver its own first rows.
+    # It aims a little lower than the limit, which then only cuts what chance or repeated ids add.
+    share = 0.95 * sample_rows / max(taught.count(), 1)
+    sample = (taught.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < min(share, 1.0) * 1_000_000)
               .limit(sample_rows).select("features", "label").toPandas())
     learned = np.array(sample["features"].tolist(), float).reshape(-1, len(FEATURES))
     model = fit(learned, sample["label"].to_numpy(float))
