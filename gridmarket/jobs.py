@@ -14,15 +14,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmarket.functions.formulas import demand_intercept, demand_slope
 from gridmarket.operators import audits as au
 from gridmarket.operators import capacity_plans as cp
 from gridmarket.operators import clean, panel as pn, quality
+from gridmarket.operators import price_value, solved_runs, typical_days
 from gridmarket.operators import schedules as sc
 from gridmarket.plans import clearing as cl
 from gridmarket.plans import cournot as cn
 from gridmarket.plans import evaluation as ev
+from gridmarket.plans import network
 from gridmarket.plans import results as rs
 from gridmarket.plans.supply import OUTPUT_COLUMN
+from gridmarket.sources import market_csv
 from gridmarket.sources.store import (inputs_fingerprint, is_complete, publish, staging_path, table_path,
                                       write_table)
 from gridmarket.sources.tables import Tables
@@ -50,6 +54,20 @@ def clean_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.clean_capacity(Tables(spark, data_dir).capacity_export)
 
 
+def read_market_csv(spark: SparkSession, folder: str, zone_registry: DataFrame,
+                    out_path: str | None = None) -> DataFrame:
+    """Load the market's export files in ``folder`` into the four export tables.
+
+    The tables are written under ``out_path`` (or the shared folder) in the form
+    every other job reads. Returns lines, values and totals per file and measure.
+    """
+    out = out_path or table_path(spark, "exports", folder)
+    for kind in market_csv.KINDS:
+        write_table(market_csv.read_export_files(spark, folder, kind, zone_registry), f"{out}/{kind.table}.parquet")
+    t = Tables(spark, out)
+    return market_csv.summarise_exports({kind.table: getattr(t, kind.table) for kind in market_csv.KINDS})
+
+
 def _exports(t: Tables) -> dict[str, DataFrame]:
     return {"gen_export": t.gen_export, "load_export": t.load_export,
             "price_export": t.price_export, "capacity_export": t.capacity_export}
@@ -146,7 +164,11 @@ def availability(spark: SparkSession, data_dir: str) -> DataFrame:
 def inverse_demand(spark: SparkSession, data_dir: str,
                    elasticity: float = pn.DEFAULT_ELASTICITY) -> DataFrame:
     """Linear inverse demand curve through each zone-hour's load and price."""
-    return pn.inverse_demand(panel_frame(spark, data_dir, elasticity))
+    panel = panel_frame(spark, data_dir)
+    if elasticity != pn.DEFAULT_ELASTICITY:  # the stored load and price give any curve
+        panel = panel.withColumns({"demand_intercept": demand_intercept(F.col("price"), elasticity),
+                                   "demand_slope": demand_slope(F.col("price"), F.col("load_mwh"), elasticity)})
+    return pn.inverse_demand(panel)
 
 
 def availability_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,6 +211,31 @@ def renewable_surplus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return pn.renewable_surplus_summary(panel_frame(spark, data_dir))
 
 
+def check_not_null(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
+    """Missing values in each column of the panel; with ``fail_fast`` any of them stops the job."""
+    counts = quality.check_not_null(panel_frame(spark, data_dir))
+    if fail_fast:
+        quality.raise_if_findings(counts.where(~F.col("complete")), "check_not_null")
+    return counts
+
+
+def capture_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each zone's wind and solar output earned per MWh, against the year's mean price."""
+    return price_value.capture_prices(panel_frame(spark, data_dir))
+
+
+def storage_arbitrage(spark: SparkSession, data_dir: str, energy_hours: float = 4.0,
+                      rate: float = cp.DEFAULT_RATE) -> DataFrame:
+    """Greatest yearly profit of a small store on each market's historic prices, and its cost."""
+    t = Tables(spark, data_dir)
+    return price_value.storage_arbitrage(clean.clean_prices(t.price_export), t.tech_params, energy_hours, rate)
+
+
+def representative_days(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
+    """The ``k`` real days that stand for each system's weather year, with their weights."""
+    return typical_days.representative_days(panel_frame(spark, data_dir), Tables(spark, data_dir).zone_registry, k)
+
+
 def compare_tables(spark: SparkSession, data_dir: str, golden_path: str | None = None,
                    rtol: float = 1e-3) -> DataFrame:
     """Compare a freshly built panel with a stored golden panel column by column.
@@ -476,6 +523,19 @@ def audit_run(spark: SparkSession, data_dir: str, tol: float = au.DEFAULT_TOL,
     return res.withColumn("passed", sum((F.col(c) for c in names), F.lit(0)) == 0)
 
 
+def firm_profit(spark: SparkSession, data_dir: str, rate: float = cp.DEFAULT_RATE) -> DataFrame:
+    """Yearly revenue, costs and profit of each firm in solved welfare and Cournot runs."""
+    t = Tables(spark, data_dir)
+    return solved_runs.firm_profit(t.model_runs, t.model_trade, t.model_market, t.model_units, _summary(t),
+                                   t.tech_params, rate)
+
+
+def supply_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how much demand goes unserved per plan, regime and zone over all weather years."""
+    t = Tables(spark, data_dir)
+    return solved_runs.supply_adequacy(t.model_runs, t.model_market, t.model_units)
+
+
 # ---------------------------------------------------------------- clearing and planning
 
 
@@ -508,6 +568,21 @@ def dispatch_coupled(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.dispatch_coupled(inp.hourly(False), inp.steps)
 
 
+def link_limited_dispatch(spark: SparkSession, data_dir: str, limit: float = network.DEFAULT_LIMIT,
+                          out_path: str | None = None) -> DataFrame:
+    """Least-cost dispatch with trade when links carry at most ``limit`` MWh: the flow on every link.
+
+    Each zone-hour's output by technology and shedding are written as a table
+    (``zones``) next to the solved hours.
+    """
+    inp = _plan_inputs(spark, data_dir)
+    out = out_path or table_path(spark, "limited_dispatch", data_dir, str(limit), _clearing_inputs(spark, data_dir))
+    write_table(network.dispatch_limited(inp.hourly(False), inp.steps, limit), f"{out}/hours")
+    solved = spark.read.parquet(f"{out}/hours")
+    write_table(network.zone_dispatch(solved, inp.steps), f"{out}/zones")
+    return network.link_flows(solved)
+
+
 def clear_competitive_isolated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welfare-maximising hourly clearing of each plan and year without trade."""
     inp = _plan_inputs(spark, data_dir)
@@ -579,6 +654,13 @@ def capacity_value(spark: SparkSession, data_dir: str, plan_id: int | None = Non
     return ev.capacity_value(inp, Tables(spark, data_dir).tech_params, -1 if pid is None else pid, isolated)
 
 
+def plan_sensitivity(spark: SparkSession, data_dir: str, share: float = 0.1, model: str = "least_cost",
+                     rate: float = cp.DEFAULT_RATE) -> DataFrame:
+    """Change of each scenario's objective when one technology's marginal or investment cost moves by ``share``."""
+    return ev.plan_sensitivity(_plan_inputs(spark, data_dir, rate=rate), Tables(spark, data_dir).tech_params,
+                               share, model, rate)
+
+
 def trade_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operating cost saved per plan and year by trade between the system's zones."""
     return ev.trade_benefit(_plan_inputs(spark, data_dir))

@@ -9,6 +9,8 @@ without a count.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,8 +114,9 @@ def unused_storage(summary: DataFrame) -> DataFrame:
     ).withColumn("unused", F.col("max_amount") == 0)
 
 
-def investment_cost(summary: DataFrame, tech_params: DataFrame, rate: float = DEFAULT_RATE) -> DataFrame:
-    """Annualised investment cost per valid plan, by capacity kind and in total."""
+def investment_cost(summary: DataFrame, tech_params: DataFrame, rate: float = DEFAULT_RATE,
+                    by: Sequence[str] = ("plan_id",)) -> DataFrame:
+    """Annualised investment cost per valid plan (or finer, by ``by``), by capacity kind and in total."""
     unit = F.broadcast(annuity_factors(tech_params, rate))
     priced = summary.join(unit, "technology", "left")
     kind = F.col("capacity_kind")
@@ -123,7 +126,7 @@ def investment_cost(summary: DataFrame, tech_params: DataFrame, rate: float = DE
             .when(kind == "extraction", F.col("annual_per_mw_out"))) * F.col("amount")
     parts = {"generation": "generation_cost", "energy": "energy_cost",
              "injection": "injection_cost", "extraction": "extraction_cost"}
-    out = priced.groupBy("plan_id").agg(
+    out = priced.groupBy(*by).agg(
         *[F.coalesce(F.sum(F.when(kind == k, cost)), F.lit(0.0)).alias(v) for k, v in parts.items()])
     return out.withColumn("investment_cost", sum((F.col(v) for v in parts.values()), F.lit(0.0)))
 

@@ -103,11 +103,12 @@ def check_complete_years(gen_export: DataFrame, load_export: DataFrame,
 
 
 def check_not_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Null count per column, one aggregate pass; only columns with nulls are returned."""
+    """Row and null counts of each column, from one aggregate; an empty table gives zeros."""
     cols = columns or df.columns
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    long = counts.unpivot([], cols, "column", "n_null")
-    return long.where(F.col("n_null") > 0)
+    counts = df.agg(F.count("*").alias("n_rows"), F.array(*[F.struct(
+        F.lit(c).alias("column"), F.count_if(F.col(c).isNull()).alias("n_null")) for c in cols]).alias("found"))
+    return counts.select("n_rows", F.inline("found")).select(
+        "column", "n_rows", "n_null", (F.col("n_null") == 0).alias("complete"))
 
 
 PANEL_KEYS = ["start_ts", "year", "month", "day", "hour_of_year", "zone"]
@@ -139,17 +140,12 @@ def compare_tables(left: DataFrame, right: DataFrame, keys: list[str] = PANEL_KE
             F.sum(F.when(matched, F.pow(rc, 2))).alias("nr_" + c),
             F.count_if(matched & (lc.isNull() | rc.isNull())).alias("nn_" + c),
         ]
-    totals = both.agg(*aggs)
-    rows = [totals.select(
-        F.lit(c).alias("column"),
-        F.col("n_matched").cast("long"), F.col("n_left_only").cast("long"),
-        F.col("n_right_only").cast("long"),
-        F.sqrt(F.coalesce(F.col("d_" + c), F.lit(0.0))).alias("norm_diff"),
-        F.greatest(F.sqrt(F.coalesce(F.col("nl_" + c), F.lit(0.0))),
-                   F.sqrt(F.coalesce(F.col("nr_" + c), F.lit(0.0)))).alias("norm_max"),
-        F.col("nn_" + c).alias("n_null_matched"),
-    ) for c in value_cols]
-    out = reduce(DataFrame.unionByName, rows)
+    norm = lambda name: F.sqrt(F.coalesce(F.col(name), F.lit(0.0)))
+    found = F.array(*[F.struct(
+        F.lit(c).alias("column"), norm("d_" + c).alias("norm_diff"),
+        F.greatest(norm("nl_" + c), norm("nr_" + c)).alias("norm_max"), F.col("nn_" + c).alias("n_null_matched"))
+        for c in value_cols])
+    out = both.agg(*aggs).select("n_matched", "n_left_only", "n_right_only", F.inline(found))
     return out.select(
         "column", "n_matched", "n_left_only", "n_right_only", "norm_diff", "norm_max",
         ((F.col("norm_diff") <= F.lit(rtol) * F.col("norm_max")) & (F.col("n_left_only") == 0)

@@ -12,7 +12,8 @@ is shed); for welfare and the Cournot potential, from below.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -211,3 +212,30 @@ def market_power_gap(inp: PlanInputs) -> DataFrame:
     return out.select("plan_id", "year", "zone", F.col("n_hours").cast("long"), "competitive_welfare",
                       "monopoly_welfare", (F.col("competitive_welfare") - F.col("monopoly_welfare")).alias("gap"),
                       "mean_markup")
+
+
+def plan_sensitivity(inp: PlanInputs, tech_params: DataFrame, share: float = 0.1, model: str = "least_cost",
+                     rate: float = cp.DEFAULT_RATE) -> DataFrame:
+    """Change of each scenario's objective when one cost of one technology moves by ``share``.
+
+    A changed marginal cost clears the market anew, once per generation
+    technology of the fixed-size parameter table; costs of 0 stay 0 and need no
+    clearing. A changed investment cost only moves the plan's own investment.
+    """
+    base = scenario_objectives(inp, model).select(*SCEN_KEY, "kind", "objective").checkpoint()
+    known = {r.technology for r in tech_params.where("kind = 'generation' and marginal_cost is not null").collect()}
+    changed = []
+    for step in (s for s in inp.steps if s.technology in known):
+        objectives = base.select(*SCEN_KEY, "objective")
+        if step.cost * share:
+            steps = [replace(s, cost=s.cost * (1 + share)) if s == step else s for s in inp.steps]
+            objectives = scenario_objectives(replace(inp, steps=steps), model).select(*SCEN_KEY, "objective").checkpoint()
+        changed.append(base.join(objectives.withColumnRenamed("objective", "changed_objective"), SCEN_KEY).select(
+            *SCEN_KEY, F.lit(step.technology).alias("technology"), F.lit("marginal").alias("cost_kind"), "kind",
+            "objective", "changed_objective"))
+    paid = cp.investment_cost(inp.summary, tech_params, rate, ["plan_id", "technology"])
+    sign = 1.0 if cp.MODEL_KINDS[model] == "cost" else -1.0
+    changed.append(base.join(paid, "plan_id").select(
+        *SCEN_KEY, "technology", F.lit("investment").alias("cost_kind"), "kind", "objective",
+        (F.col("objective") + F.lit(sign * share) * F.col("investment_cost")).alias("changed_objective")))
+    return reduce(DataFrame.unionByName, changed).withColumn("change", F.col("changed_objective") - F.col("objective"))

@@ -57,6 +57,14 @@ SCHEMAS: dict[str, T.StructType] = {
                           ("hour_of_year", _I), ("mwh", _D)),
     "sched_market": _schema(("run_id", _L), ("zone", _S), ("hour_of_year", _I), ("demand_mwh", _D),
                             ("price", _D), ("shed_mwh", _D)),
+    "model_runs": _schema(("run_id", _L), ("model", _S), ("plan_id", _L), ("system_id", _L),
+                          ("year", _I), ("isolated", _B), ("solved_at", T.TimestampType())),
+    "model_units": _schema(("run_id", _L), ("firm", _S), ("technology", _S), ("zone", _S), ("hour_of_year", _I),
+                           ("mwh", _D), ("injection_mwh", _D), ("extraction_mwh", _D), ("level_mwh", _D)),
+    "model_trade": _schema(("run_id", _L), ("firm", _S), ("from_zone", _S), ("to_zone", _S),
+                           ("hour_of_year", _I), ("mwh", _D), ("sold_mwh", _D)),
+    "model_market": _schema(("run_id", _L), ("zone", _S), ("hour_of_year", _I), ("demand_mwh", _D),
+                            ("price", _D), ("shed_mwh", _D)),
 }
 
 
