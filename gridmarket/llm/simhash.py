@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -25,7 +24,11 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
     A bit is 1 if it is set in more than half of the shingles' XXH64 values
     (seed 42). A text with fewer words than a shingle is one shingle.
     """
-    words = (text or "").encode("utf-8", "replace").lower().split()
+    return _fingerprint_bytes((text or "").encode("utf-8", "replace"), shingle_words)
+
+
+def _fingerprint_bytes(text: bytes, shingle_words: int) -> int:
+    words = text.lower().split()
     if not words:
         return 0
     width = min(shingle_words, len(words))
@@ -40,14 +43,23 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
     return int(np.packbits(2 * ones > len(bits)).view(">i8")[0])
 
 
-def fingerprints(docs: DataFrame, text: str, shingle_words: int = 4):
-    """Column expression of the signed 64-bit fingerprint of ``docs[text]``."""
+def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle_words: int = 4) -> DataFrame:
+    """(id, fingerprint, text_hash) of each row, the fingerprint as a signed 64-bit number.
 
-    @F.pandas_udf("bigint")
-    def udf(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
+    Texts are taken from their batch one at a time, as the bytes that they are
+    stored as, so a task holds no second copy of the batch.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").cast(pa.binary())
+            prints = np.fromiter((_fingerprint_bytes(t.as_py() or b"", shingle_words) for t in texts), np.int64, len(texts))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(prints), batch.column("text_hash")],
+                                             names=["id", "fingerprint", "text_hash"])
 
-    return udf(docs[text])
+    kind = docs.schema[id_column].dataType.simpleString()
+    return (docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
+            .mapInArrow(hashed, f"id {kind}, fingerprint bigint, text_hash bigint"))
 
 
 def index_positions(max_distance: int) -> list[tuple[int, ...]]:
@@ -167,9 +179,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     are ignored; an empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
-    rows = scratch.keep(
-        docs.select(F.col(id_column).alias("id"), fingerprints(docs, text_column, shingle_words).alias("fingerprint"),
-                    F.xxhash64(text_column).alias("text_hash")), "fingerprints")
+    rows = scratch.keep(fingerprints(docs, id_column, text_column, shingle_words), "fingerprints")
     distinct = scratch.keep(rows.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct")
     roots = connected_components(near_links(distinct, scratch, max_distance), scratch, "a", "b")
     rooted = scratch.keep(
@@ -189,11 +199,18 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     The row of the smallest id stays, and only one of its repeated rows. All
     columns are kept. A group whose ids are all null keeps one row.
     """
+    scratch = Scratch(docs.sparkSession, "drop-near-duplicates")
     id_key, text_key = free_name(docs, "id_key"), free_name(docs, "text_key")
-    kept = (near_duplicate_groups(docs, id_column, text_column, shingle_words, max_distance)
-            .where(F.col(id_column).eqNullSafe(F.col("component_id")))
-            .groupBy("root").agg(F.min(F.struct(F.xxhash64(id_column), "text_hash")).alias("first"))
-            .select(F.col("first.col1").alias(id_key), F.col("first.text_hash").alias(text_key)))
+    candidates = (near_duplicate_groups(docs, id_column, text_column, shingle_words, max_distance)
+                  .where(F.col(id_column).eqNullSafe(F.col("component_id")))
+                  .groupBy("root", F.xxhash64(id_column).alias(id_key), F.col("text_hash").alias(text_key))
+                  .agg(F.count("*").alias("copies")))
+    kept = scratch.keep(candidates.groupBy("root").agg(F.min(F.struct(id_key, text_key, "copies")).alias("first"))
+                        .select("first.*"), "kept")
+    # Most rows occur once: they stream past the keys without being sorted. Only repeated rows are gathered.
+    once = scratch.keep(kept.where("copies = 1").select(id_key, text_key), "once")
+    repeated = scratch.keep(kept.where("copies > 1").select(id_key, text_key), "repeated")
     keyed = docs.withColumns({id_key: F.xxhash64(id_column), text_key: F.xxhash64(text_column)})
-    # The join leaves equal keys together, so dropping repeated rows moves nothing again.
-    return keyed.join(kept, [id_key, text_key]).dropDuplicates([id_key, text_key]).select(*docs.columns)
+    keys = [id_key, text_key]
+    return (keyed.join(once.hint("shuffle_hash"), keys)
+            .unionByName(keyed.join(repeated, keys).dropDuplicates(keys)).select(*docs.columns))
