@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import combinations
 from typing import NamedTuple
@@ -28,9 +29,8 @@ def text_features(text: str | None) -> list[float]:
     chars = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
     size = max(int(chars[33:].sum()), 1)
     share = lambda letters: float(chars[np.frombuffer(letters, np.uint8)].sum()) / size
-    probe = max(set(words[:50]), key=words.count, default=b"") if len(words) < 200 else b""
-    distinct = len(set(words))
-    return [float(np.log1p(len(words))), size / n, distinct / n, words.count(probe) / n if probe else 0.0,
+    counts = Counter(words)
+    return [float(np.log1p(len(words))), size / n, len(counts) / n, max(counts.values(), default=0) / n,
             sum(len(w) > 20 for w in words) / n, n / max(len(lines), 1), 1 - len(set(lines)) / max(len(lines), 1),
             float(chars[65:91].sum()) / size, float(chars[48:58].sum()) / size, share(b".,;:"), share(b"!?"),
             share(b"#*$%&|<>"), share(b"\"'()+-/=@[]\\^_`{}~"), float(chars[128:].sum()) / size]

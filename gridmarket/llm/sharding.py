@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmarket.llm.common import Scratch
@@ -26,6 +26,15 @@ def _running_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         rows, total = rows + len(size), int(ends[-1]) if len(size) else total
 
 
+def shard_of(bytes_before: Column, size: Column, total: Column, shards: int) -> Column:
+    """The shard, from 0 to ``shards - 1``, in which a row's middle byte falls.
+
+    Whole numbers throughout: a quotient with decimals would round the end of a large table up to one shard more.
+    """
+    middle = (2 * bytes_before + size).cast("decimal(38,0)")
+    return F.call_function("div", middle * shards, (2 * total).cast("decimal(38,0)")).cast("int")
+
+
 def shards_by_bytes(docs: DataFrame, shards: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id_column, size, text_crc32, shard, slot), one row per input row.
 
@@ -62,10 +71,9 @@ def shards_by_bytes(docs: DataFrame, shards: int, id_column: str = "doc_id", tex
                .select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("rows_offset"),
                        F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("bytes_offset"),
                        F.sum("bytes").over(everything).alias("total")))
-    middle = (2 * (F.col("bytes_offset") + F.col("bytes_before")) + F.col("size")).cast("decimal(38,0)")
     cut = placed.join(F.broadcast(offsets), "part").select(
         "id", "size", "text_crc32", (F.col("rows_offset") + F.col("rows_before")).alias("position"),
-        F.floor(middle * shards / (2 * F.col("total"))).cast("int").alias("shard"))
+        shard_of(F.col("bytes_offset") + F.col("bytes_before"), F.col("size"), F.col("total"), shards).alias("shard"))
     starts = cut.groupBy("shard").agg(F.min("position").alias("start"))
     return cut.join(F.broadcast(starts), "shard").select(
         F.col("id").alias(id_column), "size", "text_crc32", "shard", (F.col("position") - F.col("start")).alias("slot"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridmarket.llm import simhash
 from gridmarket.llm.common import Scratch
 from gridmarket.llm.components import connected_components
-from gridmarket.llm.sharding import shards_by_bytes
+from gridmarket.llm.sharding import shard_of, shards_by_bytes
 from gridmarket.llm.url_rules import UrlRule, judge_urls, page_links
 
 
@@ -105,6 +105,13 @@ def test_shards(spark, make_docs, odd_docs):
             assert all(abs(sum(r.size for r in by_shard[s]) - target) <= largest for s in range(shards))
 
 
+def test_a_tiny_last_row_stays_in_the_last_shard(spark):
+    rows = [(total - size, size, total) for total in (10**4, 3 * 10**10, 10**18) for size in (1, 1565)] + [(0, 1, 10**18)]
+    found = spark.createDataFrame(rows, "before bigint, size bigint, total bigint").select(
+        shard_of(F.col("before"), F.col("size"), F.col("total"), 8).alias("shard")).collect()
+    assert [r.shard for r in found] == [(2 * b + s) * 8 // (2 * t) for b, s, t in rows] == [7] * 6 + [0]
+
+
 def test_url_verdicts_pass_through_aliases(spark):
     rules = [UrlRule("block", "bad.org/"), UrlRule("allow", "good.org/"), UrlRule("block", "good.org/x/")]
     urls = ["http://bad.org/1", "https://a.net/1?utm_source=feed", "https://b.net/1", "http://c.net/1", "http://WWW.Good.org/x/2",

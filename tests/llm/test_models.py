@@ -13,7 +13,7 @@ import corpus_pipeline
 from gridmarket.llm.bpe import Encoder, Lexicon, Vocabulary, encode_documents
 from gridmarket.llm.contamination import ItemMatcher, drop_contaminated, find_benchmark_items, normal_form
 from gridmarket.llm.page_text import extract_page_text, shared_lines
-from gridmarket.llm.quality_model import score_quality
+from gridmarket.llm.quality_model import FEATURES, score_quality, text_features
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +110,13 @@ def test_page_text(spark):
     assert found == {1: "A & B One two three four last", 2: "Story 1", 3: "Story 2", 4: "Only text", 5: "", 6: ""}
 
 
+def test_top_word_counts_the_whole_text():
+    top = lambda text: text_features(text)[FEATURES.index("top_word")]
+    words = [f"w{i}" for i in range(100)]
+    assert top(" ".join(words + ["spam"] * 300)) == 0.75 and top(" ".join(words[:60] + ["spam"] * 20)) == 0.25
+    assert top("one") == 1 and top("") == top(None) == 0
+
+
 def test_quality_scores_hold_on_unseen_documents(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     rows = score_quality(docs, labels).join(labels, "doc_id").where("held_out").collect()
