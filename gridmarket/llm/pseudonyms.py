@@ -20,6 +20,18 @@ ROUNDS = 8
 DIGITS = "0123456789"
 # Days from 1900-01-01 to 2099-12-31, as two factors for the permutation's halves.
 FIRST_DAY, DAY_FACTORS = "1900-01-01", (17, 4297)
+# 13 to 19 digits in any groups, and the groups that cards are printed in or may be written in.
+CARD = r"(?<![\w.-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-])"
+CARD_GROUPS = (r"^[ -]?(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})$",
+               r"^(?=(?:[ -]?[0-9]){13,19}$)[ -]?[0-9]{3,}(?:[ -][0-9]{3,})*$")
+MOST_GROUPS = 6
+# Country codes, none of which starts another: one digit, two digits, else three.
+COUNTRY = r"^\+(?:[0-9]{1,3}(?=[ (.-])|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+# With a plus sign; area code and seven digits; a leading zero and the area code; seven digits.
+PHONE = (r"(?<![\w+])(?:(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}(?:\)[ .-]?|[ .-])[0-9]{3}[ .-][0-9]{4}"
+         r"|\+[1-9](?:[ ().-]{0,2}[0-9]){6,14}"
+         r"|(?<![0-9]{4}[ -])(?<![.,/-])(?=(?:[ /-]?[0-9]){7,12}(?![ /-]?[0-9]))0[1-9][0-9]{0,3}(?:[ /-][0-9]{3,8}){1,2}"
+         r"|(?<![.,/-])[0-9]{3}-[0-9]{4}(?!\.[0-9]))(?![\w-])")
 
 
 def permute(value: Column, high: int | Column, low: int | Column, format_name: str, key: str) -> Column:
@@ -81,16 +93,55 @@ def luhn_digit(payload: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
-def _card(match: Column, key: str) -> Column:
-    """Card numbers with a right check digit: the others are permuted, then the check digit follows anew."""
+def _whole_card(match: Column, key: str) -> Column:
+    """A card number with a right check digit: the others are permuted, then the check digit follows anew."""
     def changed(digits: Column) -> Column:
-        payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
-        new = _permute_digits(payload, "card", key)
-        valid = luhn_digit(payload) == F.substring(digits, -1, 1)
-        return F.when(valid, _fill(match, let(new, lambda n: F.concat(n, luhn_digit(n))))).otherwise(match)
+        new = _permute_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), "card", key)
+        return F.when(_is_card(digits), _fill(match, let(new, lambda n: F.concat(n, luhn_digit(n))))).otherwise(match)
     return let(_digits_only(match), changed)
 
 
+def _is_card(digits: Column) -> Column:
+    return luhn_digit(F.substring(digits, F.lit(1), F.length(digits) - 1)) == F.substring(digits, -1, 1)
+
+
+def _cards_between(run: Column, layout: str, key: str) -> Column:
+    """``run`` with the card numbers of one layout replaced that whole digit groups of it make up.
+
+    The first group that starts a card wins, then the longest card from there.
+    """
+    def replaced(groups: Column) -> Column:
+        written = lambda at, width: F.array_join(F.slice(groups, at + 1, width), "")
+        card = lambda text: F.when(F.rlike(text, F.lit(layout)), _is_card(_digits_only(text))).otherwise(False)
+        widths = F.transform(groups, lambda _, at: F.coalesce(F.get(F.filter(
+            F.array(*map(F.lit, range(MOST_GROUPS, 0, -1))),
+            lambda width: (at + width <= F.size(groups)) & let(written(at, width), card)), F.lit(0)), F.lit(0)))
+        places = F.filter(F.transform(widths, lambda width, at: F.struct(at.alias("at"), (at + width).alias("end"))),
+                          lambda p: p["end"] > p["at"])
+        apart = F.aggregate(places, F.slice(places, 1, 0), lambda done, p: F.when(
+            F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) <= p["at"], F.array_append(done, p)).otherwise(done))
+
+        def joined(cards: Column) -> Column:
+            end = lambda i: F.coalesce(F.get(cards, i - 1)["end"], F.lit(0))
+            parts = F.transform(cards, lambda c, i: F.concat(
+                written(end(i), c["at"] - end(i)), _whole_card(written(c["at"], c["end"] - c["at"]), key)))
+            return F.concat(F.array_join(parts, ""), written(end(F.size(cards)), F.size(groups)))
+        return let(apart, joined)
+    return let(F.regexp_extract_all(run, F.lit("[ -]?[0-9]+"), F.lit(0)), replaced)
+
+
+def _card(run: Column, key: str) -> Column:
+    """Card numbers in a run of digit groups, which may hold other numbers before and after them.
+
+    Cards written in the usual groups are looked for first, then those in other
+    groups of three digits or more. Shorter groups only count when they are all
+    there is: among the small numbers of a table, chance would find many cards.
+    """
+    whole = lambda text: replace_matches(text, CARD, lambda match: _whole_card(match, key))
+    other = lambda text: let(_cards_between(text, CARD_GROUPS[1], key), lambda new: F.when(new != text, new).otherwise(whole(text)))
+    return let(_cards_between(run, CARD_GROUPS[0], key), lambda new: F.when(new != run, new).otherwise(other(run)))
+
+
 def _address(match: Column, key: str) -> Column:
     """IPv4 addresses whose numbers are below 256, permuted among all addresses."""
     def changed(parts: Column) -> Column:
@@ -103,7 +154,7 @@ def _address(match: Column, key: str) -> Column:
 
 def _phone(match: Column, key: str) -> Column:
     """Phone numbers of 7 to 15 digits: the country code stays, the other digits are permuted."""
-    country = F.regexp_extract(match, r"^\+[0-9]{1,3}(?=[ (.-])", 0)
+    country = F.regexp_extract(match, COUNTRY, 0)
     rest = F.substring(match, F.length(country) + 1, F.length(match))
     return F.concat(country, _fill(rest, _permute_digits(_digits_only(rest), "phone", key)))
 
@@ -135,25 +186,22 @@ class Format(NamedTuple):
 
 FORMATS = (
     Format("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+", _email),
-    Format("card", r"(?<![\w.-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-])", _card),
+    Format("card", r"(?<![\w.-])(?=(?:[ -]?[0-9]){13})(?:[ -]?[0-9]++(?!\w|-(?![0-9])))++", _card),
     Format("address", r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9])", _address),
-    Format("phone", r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w-])", _phone),
+    Format("phone", PHONE, _phone),
     Format("date", r"(?<![\w-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![\w-])", _date("yyyy-MM-dd")),
     Format("slash_date", r"(?<![\w/])[0-9]{2}/[0-9]{2}/[0-9]{4}(?![\w/])", _date("MM/dd/yyyy")),
     Format("dot_date", r"(?<![\w.])[0-9]{2}\.[0-9]{2}\.[0-9]{4}(?![\w]|\.[0-9])", _date("dd.MM.yyyy")),
 )
 
 
-def pseudonymise(text: Column, key: str, formats: tuple[Format, ...] = FORMATS) -> Column:
-    """The text with every valid value of the formats replaced by its pseudonym; null stays null.
+def pseudonymise(text: Column, key: str, wanted: Format) -> Column:
+    """The text with every valid value of one format replaced by its pseudonym; null stays null.
 
     Numbers that fail their format's check (a wrong check digit, a part above
     255, no such day) stay as they are.
     """
-    def replaced(text: Column, f: Format) -> Column:
-        return let(text, lambda t: replace_matches(t, f.pattern, lambda match: f.pseudonym(match, key)))
-
-    return reduce(replaced, formats, text)
+    return let(text, lambda t: replace_matches(t, wanted.pattern, lambda match: wanted.pseudonym(match, key)))
 
 
 def pseudonymise_documents(docs: DataFrame, key: str, text_column: str = "text", length_column: str | None = None,
@@ -164,7 +212,8 @@ def pseudonymise_documents(docs: DataFrame, key: str, text_column: str = "text",
     texts are changed where they lie, without a shuffle. Null and empty texts
     stay as they are.
     """
-    changed = docs.withColumn(text_column, pseudonymise(F.col(text_column), key, formats))
+    # One column per format: nested in one expression, their functions are too deep for Spark to resolve.
+    changed = reduce(lambda df, f: df.withColumn(text_column, pseudonymise(F.col(text_column), key, f)), formats, docs)
     if length_column is None:
         return changed
     return changed.withColumn(length_column, F.length(text_column).cast(docs.schema[length_column].dataType))
