@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from gridmarket.llm.bpe import Encoder, Lexicon, Vocabulary, encode_documents
 from gridmarket.llm.contamination import ItemMatcher, drop_contaminated, find_benchmark_items, normal_form
-from gridmarket.llm.page_text import extract_page_text, shared_lines
+from gridmarket.llm.page_text import DROPPED, extract_page_text, NAMED, shared_lines, text_lines
 from gridmarket.llm.quality_model import FEATURES, score_quality, text_features
 
 
@@ -110,6 +110,17 @@ def test_page_text(spark):
     assert found == {1: "A & B One two three four last", 2: "Story 1", 3: "Story 2", 4: "Only text", 5: "", 6: ""}
 
 
+def test_only_whole_names_mark_asides():
+    kept = lambda page: [line for region, line in text_lines(page) if region not in (DROPPED, NAMED)]
+    for attributes in ('style="overflow:hidden"', 'aria-hidden="false"', 'data-class="ad"', 'title="x class=ad hidden"', 'class="has-sidebar"',
+                       'class="layout sidebar"', "id=search"):
+        assert kept(f"<div {attributes}><article>Story</article></div>") == ["Story"]
+        assert kept(f"<div {attributes}><article>Story<p class='x ad'>Buy</p></article></div>") == ["Story"]
+    for attributes in ("hidden", 'HIDDEN=""', 'id="x" hidden class="y"'):
+        assert kept(f"<div {attributes}><article>Story</article></div>") == []
+    assert kept("<div class='big ad'>Buy</div><p role=navigation>Menu</p>Story") == ["Story"]
+
+
 def test_top_word_counts_the_whole_text():
     top = lambda text: text_features(text)[FEATURES.index("top_word")]
     words = [f"w{i}" for i in range(100)]
