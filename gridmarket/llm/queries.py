@@ -6,21 +6,26 @@ returns its operator's result for every row.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.llm.bpe import encode_documents
 from gridmarket.llm.contamination import find_benchmark_items
+from gridmarket.llm.manifest import dataset_manifest, field, fold, leaf_digest
 from gridmarket.llm.page_text import extract_page_text
 from gridmarket.llm.pseudonyms import pseudonymise_documents
 from gridmarket.llm.quality_model import score_quality
 from gridmarket.llm.quality_rules import judge_quality
+from gridmarket.llm.repeats import remove_repeats
 from gridmarket.llm.secret_scan import FORMATS, scan_secrets
 from gridmarket.llm.sharding import shards_by_bytes
 from gridmarket.llm.simhash import near_duplicate_groups
 from gridmarket.llm.url_rules import UrlRule, judge_urls, page_links
+from gridmarket.llm.vector_codes import compress_vectors
 
 URL_RULES = (UrlRule("allow", "com/"), UrlRule("block", "example.com/en/"), UrlRule("allow", "www.example.com/en/"),
              UrlRule("block", "net/es/"), UrlRule("block", "net/fr/"))
@@ -102,3 +107,40 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of a document that holds a benchmark item."""
     return find_benchmark_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, how many of them an earlier document already holds, and a digest of the rest."""
+    kept = remove_repeats(_table(spark, data_dir, "documents"), words=13)
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, run: total + run["end"] - run["start"])
+    return kept.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle leaf, roots and proof of every document, and whether tampered texts are found out.
+
+    To try the proofs, a fifth of the documents (by the CRC-32 of their ids)
+    are checked with their capital letters A-Z lower-cased.
+    """
+    docs = _table(spark, data_dir, "documents")
+    before_text = [field(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    changed = F.when(chosen, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    records = docs.withColumn("changed", changed).select(
+        "source", F.col("doc_id").alias("id"), leaf_digest(*before_text, field("text")).alias("digest"),
+        leaf_digest(*before_text, field("changed")).alias("seen"))
+    siblings = F.flatten(F.transform("proof", lambda step: F.array(step["before"], step["after"])))
+    proven = dataset_manifest(records).select(
+        F.col("id").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"), fold(F.col("seen"), F.col("proof")).alias("folded_root"))
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every usable embedding, the error of its label, and a digest of the codebooks."""
+    codes, books = compress_vectors(_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    return codes.join(by_label, codes.label.eqNullSafe(by_label.of)).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
