@@ -24,7 +24,7 @@ from gridmarket.llm.common import Scratch
 # Suffixes that one group may hold, and frequent words that every task may know.
 GROUP_SUFFIXES, FREQUENT_WORDS = 1 << 20, 1 << 20
 # Suffixes that a task sorts at once, and bytes of text that it hashes at once.
-CHUNK_WORDS, CHUNK_BYTES = 1 << 21, 1 << 20
+CHUNK_WORDS, CHUNK_BYTES = 1 << 20, 1 << 20
 # Least number of parts that groups and documents are dealt into; a prime, so that no pattern of ids favours one.
 PARTS = 1021
 # Words above this many bytes are hashed one by one.
@@ -82,7 +82,7 @@ def batch_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     data, offsets = text_buffers(column)
     first = 0
     while first < len(column):
-        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + 8 * CHUNK_BYTES)) - 1)
+        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + 4 * CHUNK_BYTES)) - 1)
         cuts = offsets[first:end + 1] - offsets[first]
         starts, hashes = word_hashes(data[offsets[first]:offsets[end]], cuts[:-1])
         yield first, end, np.searchsorted(cuts, starts, side="right") - 1 + first, hashes
@@ -97,7 +97,8 @@ def window_hashes(rows: np.ndarray, hashes: np.ndarray, words: int,
     if frequent is not None:
         rare = np.ones(len(hashes), bool)
         if len(frequent):
-            rare = frequent[np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)] != hashes
+            short = _short(hashes)
+            rare = frequent[np.minimum(np.searchsorted(frequent, short), len(frequent) - 1)] != short
         going_on = np.ones(count, bool)
     weights = mixed(np.arange(1, words + 1, dtype=np.uint64)) | np.uint64(1)
     for i, weight in enumerate(weights):
@@ -110,14 +111,15 @@ def window_hashes(rows: np.ndarray, hashes: np.ndarray, words: int,
 
 
 def pack(hashes: np.ndarray, ids: np.ndarray) -> bytes:
-    """Two columns of 64-bit numbers, byte by byte, so that equal high bytes compress."""
-    return np.concatenate([hashes, ids.view(np.uint64)]).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Two columns of 64-bit numbers, the sorted ids as differences, byte by byte, so that equal high bytes compress."""
+    steps = np.diff(ids.view(np.uint64), prepend=np.uint64(0))
+    return np.concatenate([hashes, steps]).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, ids) of ``pack``."""
     both = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
-    return both[:len(both) // 2], both[len(both) // 2:].view(np.int64)
+    return both[:len(both) // 2], np.cumsum(both[len(both) // 2:]).view(np.int64)
 
 
 def _first_and_later(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,7 +133,7 @@ def _first_and_later(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, n
 
 def _dealt(parts: np.ndarray, hashes: np.ndarray, ids: np.ndarray, found: bool) -> pa.RecordBatch:
     """One row per part with its packed places."""
-    order = np.argsort(parts, kind="stable")
+    order = np.lexsort((ids, parts))
     values, starts = np.unique(parts[order], return_index=True)
     packed = [pack(hashes[places], ids[places]) for places in np.split(order, starts[1:])] if len(values) else []
     return pa.RecordBatch.from_arrays(
@@ -139,11 +141,16 @@ def _dealt(parts: np.ndarray, hashes: np.ndarray, ids: np.ndarray, found: bool)
         names=["part", "found", "places"])
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """Half of a word's hash, by which words are counted; words that share it count as one."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for *_, hashes in batch_words(batch.column("text")):
-            words, counts = np.unique(hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
+            words, counts = np.unique(_short(hashes), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int32)), pa.array(counts)], names=["word", "n"])
 
 
 def repeated_places(texts: DataFrame, words: int, frequent: np.ndarray, parts: int) -> DataFrame:
@@ -269,13 +276,13 @@ def remove_repeats(docs: DataFrame, words: int = 13, id_column: str = "doc_id",
     scratch = Scratch(docs.sparkSession, "repeats")
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"),
                         F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"))
-    counts = scratch.keep(texts.select("text").mapInArrow(_word_counts, "word bigint, n bigint")
+    counts = scratch.keep(texts.select("text").mapInArrow(_word_counts, "word int, n bigint")
                           .groupBy("word").agg(F.sum("n").alias("n")), "words")
     total = counts.agg(F.sum("n")).first()[0] or 0
     # At most total / limit words are that frequent, so the list stays bounded.
     limit = max(group_suffixes, total // FREQUENT_WORDS)
     frequent = np.sort(np.array([r.word for r in counts.where(F.col("n") > limit).select("word").collect()],
-                                np.int64).view(np.uint64))
+                                np.int32).view(np.uint32))
     scratch.drop("words")
     parts = max(PARTS, total // group_suffixes | 1)
     places = repeated_places(texts, words, frequent, parts)
