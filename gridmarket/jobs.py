@@ -21,11 +21,13 @@ from gridmarket.operators import clean, panel as pn, quality
 from gridmarket.operators import price_value, solved_runs, typical_days
 from gridmarket.operators import schedules as sc
 from gridmarket.plans import clearing as cl
+from gridmarket.plans import comparisons
 from gridmarket.plans import cournot as cn
 from gridmarket.plans import evaluation as ev
 from gridmarket.plans import network
 from gridmarket.plans import results as rs
-from gridmarket.plans.supply import OUTPUT_COLUMN
+from gridmarket.plans import storage as st
+from gridmarket.plans.supply import OUTPUT_COLUMN, generation_steps, hourly_steps
 from gridmarket.sources import market_csv
 from gridmarket.sources.store import (inputs_fingerprint, is_complete, publish, staging_path, table_path,
                                       write_table)
@@ -568,6 +570,23 @@ def dispatch_coupled(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.dispatch_coupled(inp.hourly(False), inp.steps)
 
 
+def _limited_hours(spark: SparkSession, inp: ev.PlanInputs, limit: float, out: str) -> DataFrame:
+    write_table(network.dispatch_limited(inp.hourly(False), inp.steps, limit), f"{out}/hours")
+    return spark.read.parquet(f"{out}/hours")
+
+
+def link_congestion(spark: SparkSession, data_dir: str, limit: float = network.DEFAULT_LIMIT,
+                    out_path: str | None = None) -> DataFrame:
+    """Which links are worth reinforcing: congested hours, income and price gap of every link.
+
+    The hourly zone prices are written as a table (``prices``).
+    """
+    out = out_path or table_path(spark, "link_congestion", data_dir, str(limit), _clearing_inputs(spark, data_dir))
+    solved = _limited_hours(spark, _plan_inputs(spark, data_dir), limit, out)
+    write_table(network.zone_prices(solved), f"{out}/prices")
+    return network.link_congestion(solved, limit)
+
+
 def link_limited_dispatch(spark: SparkSession, data_dir: str, limit: float = network.DEFAULT_LIMIT,
                           out_path: str | None = None) -> DataFrame:
     """Least-cost dispatch with trade when links carry at most ``limit`` MWh: the flow on every link.
@@ -577,12 +596,83 @@ def link_limited_dispatch(spark: SparkSession, data_dir: str, limit: float = net
     """
     inp = _plan_inputs(spark, data_dir)
     out = out_path or table_path(spark, "limited_dispatch", data_dir, str(limit), _clearing_inputs(spark, data_dir))
-    write_table(network.dispatch_limited(inp.hourly(False), inp.steps, limit), f"{out}/hours")
-    solved = spark.read.parquet(f"{out}/hours")
+    solved = _limited_hours(spark, inp, limit, out)
     write_table(network.zone_dispatch(solved, inp.steps), f"{out}/zones")
     return network.link_flows(solved)
 
 
+def storage_dispatch(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Least-cost dispatch of each plan and year with storage scheduled over the whole year, with and without trade.
+
+    The storage schedules and the dispatch around them are written as tables.
+    Where a schedule saves nothing, storage stays idle.
+    """
+    inp, stores = _plan_inputs(spark, data_dir), st.storage_technologies(Tables(spark, data_dir).tech_params)
+    out = out_path or table_path(spark, "storage_dispatch", data_dir, _clearing_inputs(spark, data_dir))
+    results = []
+    for isolated in (True, False):
+        folder, hourly = f"{out}/{'isolated' if isolated else 'coupled'}", inp.hourly(isolated)
+        write_table(st.schedule_storage(hourly, inp.summary, inp.steps, stores, isolated), f"{folder}/schedule")
+        schedule = spark.read.parquet(f"{folder}/schedule")
+        write_table(st.dispatch_with_storage(hourly, schedule, inp.steps, stores, isolated), f"{folder}/dispatch")
+        found = spark.read.parquet(f"{folder}/dispatch")
+        idle = ev.yearly_operating_cost(inp, isolated).withColumnRenamed("operating_cost", "idle_cost")
+        worse = (found.groupBy("plan_id", "year").agg(F.first("operating_cost").alias("cost")).join(idle, ["plan_id", "year"])
+                 .where("cost > idle_cost").select("plan_id", "year").checkpoint())
+        at_rest = schedule.join(worse, ["plan_id", "year"]).select(
+            *cl.ZONE_HOUR, *[F.lit(0.0).alias(s.column(q)) for s in stores for q in st.QUANTITIES])
+        results.append(found.join(worse, ["plan_id", "year"], "left_anti")
+                       .unionByName(st.dispatch_with_storage(hourly, at_rest, inp.steps, stores, isolated))
+                       .withColumn("isolated", F.lit(isolated)))
+    return results[0].unionByName(results[1]).select(
+        "plan_id", "year", "isolated", "zone", "hour_of_year", "load_mwh", *_step_columns(inp),
+        *[s.column(q) for s in stores for q in st.QUANTITIES], "net_import_mwh", "shed_mwh", "operating_cost")
+
+
+def optimal_capacities(spark: SparkSession, data_dir: str, joint: bool = False, rate: float = cp.DEFAULT_RATE,
+                       out_path: str | None = None) -> DataFrame:
+    """Cheapest generation and storage capacities of each system, weather year and regime, chosen freely.
+
+    With ``joint`` one set of capacities serves all weather years of a system
+    and ``year`` is null. The hourly dispatch (``dispatch``) and the flows
+    between zones (``flow``) are written as tables.
+    """
+    t = Tables(spark, data_dir)
+    panel = panel_frame(spark, data_dir)
+    steps, stores = generation_steps(t.tech_params), st.storage_technologies(t.tech_params)
+    prices = st.capacity_prices(t.tech_params, steps, stores, rate)
+    years = cp.complete_system_years(panel, t.zone_registry).select(F.col("system_id").alias("plan_id"), "year", "system_id")
+    units = t.zone_registry.join(years.select("system_id").distinct(), "system_id").select(
+        F.col("system_id").alias("plan_id"), "zone", F.lit("generation").alias("capacity_kind"), F.lit(1.0).alias("amount"),
+        F.explode(F.array(*[F.lit(s.technology) for s in steps])).alias("technology")).checkpoint()
+    per = [] if joint else ["year"]
+    out = out_path or table_path(spark, "optimal_capacities", data_dir, str(joint), str(rate), _clearing_inputs(spark, data_dir))
+    results = []
+    for isolated in (True, False):
+        folder = f"{out}/{'isolated' if isolated else 'coupled'}"
+        hourly = hourly_steps(panel, units, years.withColumn("isolated", F.lit(isolated)), steps, isolated)
+        write_table(st.free_capacities(hourly, steps, stores, prices, isolated, joint), f"{folder}/schedule")
+        chosen = spark.read.parquet(f"{folder}/schedule")
+        built = hourly.join(chosen.select(*cl.ZONE_HOUR, *[s.cap for s in steps]), cl.ZONE_HOUR).withColumns(
+            {s.u: F.col(s.u) * F.col(s.cap) for s in steps})
+        schedule = chosen.drop("lower_bound", *[s.cap for s in steps])
+        write_table(st.dispatch_with_storage(built, schedule, steps, stores, isolated), f"{folder}/dispatch")
+        dispatch = spark.read.parquet(f"{folder}/dispatch")
+        write_table(rs.matched_flows(dispatch.withColumn("net_export_mwh", -F.col("net_import_mwh")), "net_export_mwh"),
+                    f"{folder}/flow")
+        amounts = st.chosen_amounts(chosen, steps, stores, per)
+        yearly = dispatch.groupBy("plan_id", "year").agg(F.first("operating_cost").alias("operating_cost"))
+        costs = yearly.groupBy("plan_id", *per).agg(F.avg("operating_cost").alias("operating_cost")).join(
+            cp.investment_cost(amounts, t.tech_params, rate, ["plan_id", *per]), ["plan_id", *per])
+        bound = amounts.select("plan_id", *per, "zone", "lower_bound").distinct().groupBy("plan_id", *per).agg(
+            (F.sum if isolated else F.first)("lower_bound").alias("lower_bound"))
+        results.append(amounts.drop("lower_bound").join(costs, ["plan_id", *per]).join(bound, ["plan_id", *per]).select(
+            F.col("plan_id").alias("system_id"), (F.lit(None).cast("int") if joint else F.col("year")).alias("year"),
+            F.lit(isolated).alias("isolated"), "zone", "capacity_kind", "technology", "amount",
+            (F.col("investment_cost") + F.col("operating_cost")).alias("total_cost"), "lower_bound"))
+    return results[0].unionByName(results[1])
+
+
 def clear_competitive_isolated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welfare-maximising hourly clearing of each plan and year without trade."""
     inp = _plan_inputs(spark, data_dir)
@@ -647,11 +737,11 @@ def rank_plans_expected(spark: SparkSession, data_dir: str, isolated: bool = Tru
 
 
 def capacity_value(spark: SparkSession, data_dir: str, plan_id: int | None = None,
-                   isolated: bool = True) -> DataFrame:
+                   isolated: bool = True, rate: float = cp.DEFAULT_RATE) -> DataFrame:
     """Expected yearly saving per extra MW by zone and technology for one plan."""
     inp = _plan_inputs(spark, data_dir)
     pid = plan_id if plan_id is not None else _first_valid_plan(inp)
-    return ev.capacity_value(inp, Tables(spark, data_dir).tech_params, -1 if pid is None else pid, isolated)
+    return ev.capacity_value(inp, Tables(spark, data_dir).tech_params, -1 if pid is None else pid, isolated, rate)
 
 
 def plan_sensitivity(spark: SparkSession, data_dir: str, share: float = 0.1, model: str = "least_cost",
@@ -671,6 +761,22 @@ def market_power_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.market_power_gap(_plan_inputs(spark, data_dir))
 
 
+def storage_schedule_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the storage schedule of each solved run saves in zones that can't trade."""
+    t = Tables(spark, data_dir)
+    return comparisons.storage_schedule_value(_plan_inputs(spark, data_dir), t.model_runs, t.model_units, t.tech_params)
+
+
+def trade_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who gains and who loses when the zones of a system may trade."""
+    return comparisons.trade_winners(_plan_inputs(spark, data_dir))
+
+
+def weather_regret(spark: SparkSession, data_dir: str, rate: float = cp.DEFAULT_RATE) -> DataFrame:
+    """What it costs to have planned for the wrong weather year."""
+    return comparisons.weather_regret(_plan_inputs(spark, data_dir, rate=rate))
+
+
 RESULTS_TABLE = "results"
 
 
@@ -730,14 +836,16 @@ def compare_objectives(spark: SparkSession, data_dir: str, left_path: str | None
     Without paths, the least-cost objectives stored by ``clear_scenarios`` are
     compared with a fresh clearing written to a second result set.
     """
+    kept = F.lit(True)
     if left_path is None or right_path is None:
         left_out = _results_path(spark, data_dir, None)
-        right_out = table_path(spark, RESULTS_TABLE, data_dir, "recheck")
+        right_out = table_path(spark, RESULTS_TABLE, data_dir, "recheck", _clearing_inputs(spark, data_dir))
         clear_scenarios(spark, data_dir, "least_cost", out_path=left_out, resume=True)
         clear_scenarios(spark, data_dir, "least_cost", out_path=right_out)
         left_path, right_path = left_out, right_out
-    left = rs.read_results(spark, left_path, "objective")
-    right = rs.read_results(spark, right_path, "objective")
+        kept = F.col("model") == "least_cost"  # other models may be stored beside it
+    left = rs.read_results(spark, left_path, "objective").where(kept)
+    right = rs.read_results(spark, right_path, "objective").where(kept)
     return quality.compare_objectives(left, right, rtol)
 
 

@@ -29,6 +29,8 @@ from gridmarket.plans.supply import Step, merit_cost, merit_order, total
 
 SCEN = ["plan_id", "year"]
 SYSTEM_HOUR = ["plan_id", "year", "hour_of_year"]
+# Net exports of less than this many MWh are rounding.
+BALANCED = 1e-7
 ZONE_HOUR = ["plan_id", "year", "zone", "hour_of_year"]
 
 
@@ -37,13 +39,13 @@ def _highest_cost_used(steps: list[Step], outputs: dict[str, Column]) -> Column:
     return F.coalesce(F.greatest(*used) if len(used) > 1 else used[0], F.lit(0.0)) if used else F.lit(0.0)
 
 
-def dispatch_isolated(hourly: DataFrame, steps: list[Step],
-                      penalty: float = DEFAULT_SHED_PENALTY) -> DataFrame:
-    """Least-cost dispatch per zone-hour without trade: merit order, shed the rest."""
+def dispatch_isolated(hourly: DataFrame, steps: list[Step], penalty: float = DEFAULT_SHED_PENALTY,
+                      keep: Sequence[str] = ()) -> DataFrame:
+    """Least-cost dispatch per zone-hour without trade: merit order, shed the rest. Columns in ``keep`` are passed on."""
     outs = merit_order(steps, lambda s: F.col("load_mwh"))
     supply = total(F.col(s.u) for s in steps)
     shed = F.greatest(F.col("load_mwh") - supply, F.lit(0.0))
-    df = hourly.select(*ZONE_HOUR, "system_id", "load_mwh", *[F.col(s.u) for s in steps],
+    df = hourly.select(*ZONE_HOUR, "system_id", *keep, "load_mwh", *[F.col(s.u) for s in steps],
                        *[c.alias(n) for n, c in outs.items()], shed.alias("shed_mwh"))
     o = {s.out: F.col(s.out) for s in steps}
     price = F.when(F.col("shed_mwh") > 0, F.lit(penalty)).otherwise(_highest_cost_used(steps, o))
@@ -218,7 +220,7 @@ def clear_competitive_coupled(hourly: DataFrame, steps: list[Step],
                      (F.col("S0") + F.col("cD_prev")).alias("slope_before"),
                      (F.col("S0") + F.col("cD")).alias("slope_after"))
     root = pts.groupBy(*SYSTEM_HOUR).agg(
-        F.min_by(F.struct("x", "Fm", "slope_before"), F.when(F.col("Fp") >= 0, F.col("x"))).alias("r"),
+        F.min_by(F.struct("x", "Fm", "slope_before"), F.when(F.col("Fp") >= -BALANCED, F.col("x"))).alias("r"),
         F.max_by(F.struct("x", "Fp", "slope_after"), F.col("x")).alias("last"))
     lam_found = F.when((F.col("r.Fm") > 0) & (F.col("r.slope_before") > 0),
                        F.col("r.x") - F.col("r.Fm") / F.col("r.slope_before")).otherwise(F.col("r.x"))

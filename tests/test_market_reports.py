@@ -122,7 +122,7 @@ def test_limited_links_against_brute_force():
     rng = np.random.default_rng(6)
     load, size, costs = rng.integers(0, 6, (60, 3)), rng.integers(0, 6, (60, 3, 2)), np.array([1.0, 9.0])
     for limit in (0, 1, 2):
-        used, flow = network.cheapest_flows(load, size, costs, limit, 2.0, 100.0)
+        used, flow, _ = network.cheapest_flows(load, size, costs, limit, 2.0, 100.0)
         cost = (used * np.append(costs, 100.0)).sum(axis=(1, 2)) + 2.0 * flow.sum(axis=(1, 2))
         assert flow.min() >= 0 and flow.max() <= limit and (used[:, :, :2] <= size).all()
         assert np.allclose(used.sum(axis=2) + flow.sum(axis=1) - flow.sum(axis=2), load)
@@ -130,7 +130,7 @@ def test_limited_links_against_brute_force():
 
 
 def test_limited_links_worked_example():
-    used, flow = network.cheapest_flows(np.array([[0.0, 1500.0]]), np.array([[[3000.0, 0.0], [0.0, 2000.0]]]),
+    used, flow, _ = network.cheapest_flows(np.array([[0.0, 1500.0]]), np.array([[[3000.0, 0.0], [0.0, 2000.0]]]),
                                         np.array([1.0, 50.0]), 1000.0, 1.0, 1e6)
     assert flow[0, 0, 1] == 1000.0 and used[0].tolist() == [[1000.0, 0.0, 0.0], [0.0, 500.0, 0.0]]
 
