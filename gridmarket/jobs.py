@@ -587,6 +587,20 @@ def link_congestion(spark: SparkSession, data_dir: str, limit: float = network.D
     return network.link_congestion(solved, limit)
 
 
+def link_limited_clearing(spark: SparkSession, data_dir: str, limit: float = network.DEFAULT_LIMIT,
+                          out_path: str | None = None) -> DataFrame:
+    """Welfare-maximising clearing when links carry at most ``limit`` MWh, with zone prices and congestion income.
+
+    The cleared hours and the flow on every link (``flow``) are written as tables.
+    """
+    inp = _plan_inputs(spark, data_dir)
+    out = out_path or table_path(spark, "limited_clearing", data_dir, str(limit), _clearing_inputs(spark, data_dir))
+    write_table(network.clear_limited(inp.hourly(False), inp.steps, limit), f"{out}/hours")
+    cleared = spark.read.parquet(f"{out}/hours")
+    write_table(network.link_flows(cleared.withColumnRenamed("system_welfare", "system_cost")).drop("system_cost"), f"{out}/flow")
+    return network.limited_zone_hours(cleared, limit)
+
+
 def link_limited_dispatch(spark: SparkSession, data_dir: str, limit: float = network.DEFAULT_LIMIT,
                           out_path: str | None = None) -> DataFrame:
     """Least-cost dispatch with trade when links carry at most ``limit`` MWh: the flow on every link.

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridmarket.operators import audits, quality
-from gridmarket.plans import comparisons, network
+from gridmarket.plans import clearing, comparisons, network
 from gridmarket.plans import evaluation as ev
 from gridmarket.plans.supply import Step
 from gridmarket.sources.tables import SCHEMAS
@@ -156,3 +156,43 @@ def test_missing_and_foreign_result_rows_are_counted(spark):
     found = audits.check_results(runs, generation, storage, flow, market, zones, tech, hours=2).collect()
     assert {r.table: (r.n_expected, r.n_missing, r.n_extra) for r in found} == {
         "market": (4, 1, 2), "generation": (4, 0, 1), "storage": (4, 3, 0), "flow": (4, 3, 1)}
+
+
+def test_limited_trade_worked_example():
+    sales, output, flow, price = network.best_trades(
+        np.full((1, 2), 300.0), np.full((1, 2), -2.5), np.array([[[200.0], [0.0]]]), np.array([1.0]), 50.0, 1.0)
+    assert price[0] == pytest.approx([1.0, 175.0], abs=1e-6) and sales[0] == pytest.approx([119.6, 50.0], abs=1e-6)
+    assert flow[0, 0, 1] == pytest.approx(50.0) and output[0, 0, 0] == pytest.approx(169.6)
+
+
+@pytest.mark.parametrize("limit", [0.0, 30.0, 1e5])
+def test_limited_trades_leave_nothing_to_gain(limit):
+    """Welfare is concave, so trades are optimal when no single change of a sale, an output or a flow pays."""
+    chance = np.random.default_rng(5)
+    a, b = chance.uniform(0, 400, (300, 3)), -chance.uniform(0.5, 4, (300, 3))
+    size, costs, tau = chance.uniform(0, 120, (300, 3, 3)) * chance.integers(0, 2, (300, 3, 3)), np.array([1.0, 2.0, 150.0]), 1.0
+    a[0, 1], b[1, 2], b[2] = np.nan, np.nan, np.nan
+    sales, output, flow, price = network.best_trades(a, b, size, costs, limit, tau)
+    near, curved = 1e-4, np.isfinite(a) & np.isfinite(b)
+    assert np.abs(output.sum(axis=2) + flow.sum(axis=1) - flow.sum(axis=2) - sales)[curved.any(axis=1)].max() < near
+    value = np.where(curved, a + b * sales, -np.inf)
+    assert (np.abs(value - price)[sales > near] < near).all() and (value[sales <= near] <= price[sales <= near] + near).all()
+    assert (np.broadcast_to(costs, size.shape)[output > near] <= np.repeat(price[:, :, None], 3, axis=2)[output > near] + near).all()
+    gain = np.where(np.eye(3, dtype=bool), -np.inf, price[:, None, :] - price[:, :, None] - tau)
+    assert (gain[flow < limit - near] < near).all() and (gain[flow > near] > -near).all()
+    sold = (sales > near).any(axis=1)  # plants below the price run in full
+    idle = (size - output > near) & (sales > near)[:, :, None]
+    assert sold.any() and (np.broadcast_to(costs, size.shape)[idle] >= np.repeat(price[:, :, None], 3, axis=2)[idle] - near).all()
+
+
+def test_wide_links_clear_like_free_trade(inputs):
+    hourly = inputs.hourly(False)
+    free = {(r.plan_id, r.year, r.zone): (r.price, r.sales_mwh, r.system_welfare)
+            for r in clearing.clear_competitive_coupled(hourly, STEPS).collect()}
+    wide = network.limited_zone_hours(network.clear_limited(hourly, STEPS, 1e5), 1e5).collect()
+    assert len(wide) == len(free) == 8
+    for r in wide:
+        assert (r.price, r.sales_mwh, r.system_welfare) == pytest.approx(free[r.plan_id, r.year, r.zone], abs=1e-4)
+        assert r.generation_mwh == pytest.approx(r.sales_mwh + r.net_export_mwh, abs=1e-5)
+    (narrow, *_) = network.limited_zone_hours(network.clear_limited(hourly, STEPS, 50.0), 50.0).where("plan_id = 1 and year = 2020").collect()
+    assert (narrow.system_welfare, narrow.congestion_income) == pytest.approx((29_655.2, 8650.0), rel=1e-6)
