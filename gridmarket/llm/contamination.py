@@ -56,15 +56,16 @@ def _distances(pattern: str, text: str) -> Iterator[int]:
 
 
 class ItemMatcher:
-    """Finds items with at most ``error_rate`` edits per character.
+    """Finds items with at most ``error_rate`` edits per character, short ones only unchanged and as whole words.
 
     An item with a budget of k edits is split into k + 1 pieces. Edits can't
     touch all of them, so every true match holds one piece unchanged; pieces
     are found together by one automaton and the text around each is verified.
     """
 
-    def __init__(self, items: Sequence[str], error_rate: float):
-        self.items, self.budgets = items, [math.floor(len(t) * error_rate) for t in items]
+    def __init__(self, items: Sequence[str], error_rate: float, short: int = 0):
+        self.items, self._short = items, short
+        self.budgets = [0 if len(t) < short else math.floor(len(t) * error_rate) for t in items]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, (text, budget) in enumerate(zip(items, self.budgets)):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -81,7 +82,9 @@ class ItemMatcher:
         starts: dict[int, set[int]] = defaultdict(set)
         for last, places in self._pieces.iter(text):
             for number, high in places:
-                starts[number].add(last + 1 - high)
+                start = last + 1 - high
+                if len(self.items[number]) >= self._short or (text[max(start - 1, 0):start] + text[last + 1:last + 2]).strip() == "":
+                    starts[number].add(start)
         for number, found in starts.items():
             size, budget = len(self.items[number]), self.budgets[number]
             low = high = None
@@ -121,39 +124,39 @@ class ItemMatcher:
         return sorted(hits)
 
 
-def _blocks(items: DataFrame, id_column: str, text_column: str, least_characters: int) -> Iterator[tuple[list, list[str]]]:
+def _blocks(items: DataFrame, id_column: str, text_column: str) -> Iterator[tuple[list, list[str]]]:
     """The items in blocks whose text fits a task: their ids and normal forms."""
-    known = items.where(F.length(text_column) >= least_characters).select(
-        F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    known = items.where(F.length(text_column) > 0).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     total = known.agg(F.sum(F.length("text").cast("bigint"))).first()[0] or 0
     blocks = max(1, math.ceil(total / BLOCK_CHARACTERS))
     for block in range(blocks):
         rows = known.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).distinct().collect()
-        found = [(r.id, n) for r in rows if len(n := normal_form(r.text)) >= least_characters]
+        found = [(r.id, n) for r in rows if (n := normal_form(r.text))]
         if found or block == 0:
             yield [i for i, _ in found], [n for _, n in found]
 
 
 def find_benchmark_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          item_id_column: str = "item_id", item_text_column: str = "text", error_rate: float = 0.05,
-                         least_characters: int = 40) -> DataFrame:
+                         short: int = 40) -> DataFrame:
     """(id_column, item_id_column, distance, start, end), one row per passage of a document that holds an item.
 
     Case, punctuation and white space don't count. A passage may differ from
     the item by ``error_rate`` edits per character. ``start`` and ``end`` are
-    code points of the whole text. Items shorter than ``least_characters``, null
-    ones included, say too little to tell a leak from chance and are left out;
-    larger item tables are searched in several passes. Documents without hits,
-    null and empty ones included, have no rows.
+    code points of the whole text. Items of fewer than ``short`` characters are
+    found only as whole words without any edit, since little else tells them
+    from chance. Items without a word, null ones included, are left out. Larger
+    item tables are searched in several passes. Documents without hits, null
+    and empty ones included, have no rows.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kinds = [t.schema[c].dataType.simpleString() for t, c in ((docs, id_column), (items, item_id_column))]
     item_type = pa.schema(items.select(item_id_column).limit(0).toArrow().schema).types[0]
     schema = f"id {kinds[0]}, item {kinds[1]}, distance int, start bigint, end bigint"
     out = None
-    for ids, texts in _blocks(items, item_id_column, item_text_column, least_characters):
+    for ids, texts in _blocks(items, item_id_column, item_text_column):
         def search(batches: Iterator[pa.RecordBatch], ids: list = ids, texts: list[str] = texts) -> Iterator[pa.RecordBatch]:
-            matcher = ItemMatcher(texts, error_rate)
+            matcher = ItemMatcher(texts, error_rate, short)
             for batch in batches:
                 found = [(row, h) for row, text in enumerate(batch.column(1).to_pylist()) for h in matcher.find(text or "")]
                 rows = pa.array([row for row, _ in found], pa.int64())
@@ -167,7 +170,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_column: str = "do
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text_column: str = "text", item_id_column: str = "item_id",
-                      item_text_column: str = "text", error_rate: float = 0.05, least_characters: int = 40) -> DataFrame:
+                      item_text_column: str = "text", error_rate: float = 0.05, short: int = 40) -> DataFrame:
     """The rows of ``docs`` that hold no item of the benchmark, by the rules of ``find_benchmark_items``.
 
     All columns are kept and texts stay where they lie.
@@ -175,11 +178,11 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, text_column: str = "tex
     def clean(text: Column, texts: list[str]) -> Column:
         @F.pandas_udf("boolean")
         def udf(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            matcher = ItemMatcher(texts, error_rate)
+            matcher = ItemMatcher(texts, error_rate, short)
             for batch in batches:
                 yield pd.Series([not matcher.find(t or "", first_only=True) for t in batch], dtype=bool)
         return udf(text)
 
-    for _, texts in _blocks(items, item_id_column, item_text_column, least_characters):
+    for _, texts in _blocks(items, item_id_column, item_text_column):
         docs = docs.where(clean(F.col(text_column), texts))
     return docs

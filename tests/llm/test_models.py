@@ -78,11 +78,11 @@ def test_items_are_found_within_the_error_budget():
 def test_leaks(spark, make_docs):
     item = "The quick brown fox jumps over the lazy dog while seven wizards watch"
     items = spark.createDataFrame([(1, item), (2, None), (3, "short"), (1, item)], "item_id int, text string")
-    docs = make_docs([f"é. {item}!", item.replace("lazy", "lazzy").lower(), "the quick brown fox", None, "", "short"])
+    docs = make_docs([f"é. {item}!", item.replace("lazy", "lazzy").lower(), "the quick brown fox", None, "", "Too SHORT!", "shorter", "resort"])
     found = find_benchmark_items(docs, items).collect()
-    assert sorted((r.doc_id, r.item_id, r.distance, r.start, r.end) for r in found) == [(0, 1, 0, 3, 3 + len(item)), (1, 1, 1, 0, len(item) + 1)]
-    assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == [2, 3, 4, 5]
-    assert find_benchmark_items(docs, items.limit(0)).count() == 0 and drop_contaminated(docs, items.limit(0)).count() == 6
+    assert sorted((r.doc_id, r.item_id, r.distance, r.start, r.end) for r in found) == [(0, 1, 0, 3, 3 + len(item)), (1, 1, 1, 0, len(item) + 1), (5, 3, 0, 4, 9)]
+    assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == [2, 3, 4, 6, 7]
+    assert find_benchmark_items(docs, items.limit(0)).count() == 0 and drop_contaminated(docs, items.limit(0)).count() == 8
 
 
 def test_shared_lines_are_a_longest_common_subsequence():
