@@ -162,7 +162,7 @@ def test_export_files(spark, tmp_path):
     (tmp_path / "Actual_consumption_2020_Hour_North.csv").write_text("\ufeffStart date;End date;grid load [MWh]\na;b;7\n", "utf-8")
     (tmp_path / "Day-ahead_prices_2020_Hour_M-1.csv").write_text("\ufeffStart date;End date;M-1 [€/MWh]\na;b;-3.5\n", "utf-8")
     (tmp_path / "Installed_generation_capacity_2020_Year_North.csv").write_text(
-        "\ufeffStart date;End date;Hydro pumped storage [MW]\na;b;9\n", "utf-8")
+        "\ufeffStart date;End date;" + "Other [MW];" * 80 + "Hydro pumped storage [MW]\na;b;" + ";" * 80 + "9\n", "utf-8")
     zones = spark.createDataFrame([("North", 1, "M-1", "x"), ("South", 1, "M-1", "x")], SCHEMAS["zone_registry"])
     out = tmp_path / "tables"
     found = {(r.source, r.series, r.column): (r.n_lines, r.n_values, r.total)
