@@ -52,7 +52,7 @@ def permute(value: Column, high: int | Column, low: int | Column, format_name: s
             F.when(even, (state["high"] + mixed(state["low"], turn)) % high).otherwise(state["high"]).alias("high"),
             F.when(even, state["low"]).otherwise((state["low"] + mixed(state["high"], turn)) % low).alias("low"))
 
-    start = F.struct(F.floor(value / low).cast("bigint").alias("high"), (value % low).alias("low"))
+    start = F.struct(F.call_function("div", value, low).alias("high"), (value % low).alias("low"))
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, step, lambda s: s["high"] * low + s["low"])
 
 
