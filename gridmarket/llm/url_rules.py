@@ -45,31 +45,51 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return chosen
 
 
+def resolve_url(page: Column, target: Column) -> Column:
+    """The full address that a link on ``page`` means by ``target``."""
+    origin, path = F.regexp_extract(page, r"^[^/?#]*://[^/?#]*", 0), url_path(page)
+    folder = F.when(path == "", "/").otherwise(F.regexp_replace(path, r"[^/]*$", ""))
+    full = (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(page, r"^[^/?#]*:", 0), target))
+            .when(target.startswith("/"), F.concat(origin, target))
+            .when(target.startswith("#"), page)
+            .when(target.startswith("?"), F.concat(origin, path, target))
+            .otherwise(F.concat(origin, folder, target)))
+    # Single dots stay in their folder, double dots leave it.
+    parts = F.split(url_path(full), "/")
+    walked = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: F.when(part == ".", done)
+                         .when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+                         .otherwise(F.concat(done, F.array(part))))
+    plain = F.concat(F.regexp_extract(full, r"^[^/?#]*://[^/?#]*", 0), F.array_join(walked, "/"),
+                     F.regexp_extract(full, r"(?s)[?#].*$", 0))
+    return F.when(url_path(full).rlike(r"/\.\.?(/|$)"), plain).otherwise(full)
+
+
 def canonical_url(url: Column) -> Column:
-    """The address without scheme, fragment, tracking parameters and closing slash."""
+    """The address without scheme, fragment, tracking parameters and closing slash, its host in lower case."""
     bare = F.regexp_replace(F.regexp_replace(url, r"#.*$", ""), r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
     untracked = F.regexp_replace(bare, r"(?<=[?&])(utm_[a-z]+|gclid|fbclid|ref)=[^&]*(&|$)", "")
-    return F.regexp_replace(untracked, r"[?&/]+$", "")
+    return F.concat(F.lower(F.regexp_extract(untracked, r"^[^/?#]*", 0)),
+                    F.regexp_replace(F.regexp_extract(untracked, r"(?s)^[^/?#]*(.*)$", 1), r"[?&/]+$", ""))
 
 
 def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """(source, target) urls of each page's canonical link and immediate redirect.
 
     A page names its canonical address in a ``link`` element and redirects with
-    a ``meta`` refresh. Relative targets are resolved against the page's host.
+    a ``meta`` refresh. Relative targets are resolved against the page's url;
+    pages whose url has no ``://`` have no links.
     """
     tag = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
     refresh = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)"
     html = F.col(html_column)
     targets = F.array(*[F.when(F.contains(F.lower(html), F.lit(word)), F.regexp_extract(html, pattern, 1))
                         for word, pattern in (("canonical", tag), ("refresh", refresh))])
-    base = F.regexp_extract(url_column, r"^[^/]*://[^/?#]*", 0)
-    return (pages.select(F.col(url_column).alias("source"), base.alias("base"), F.explode(targets).alias("target"))
-            .where("target != ''")
-            .select("source", F.when(F.col("target").startswith("//"),
-                                     F.concat(F.regexp_extract("base", "^[^/]*", 0), "target"))
-                    .when(F.col("target").startswith("/"), F.concat("base", "target"))
-                    .otherwise(F.col("target")).alias("target")))
+    written = F.regexp_replace("target", r"(?i)&(amp|#38|#x26);", "&")
+    return (pages.where(F.contains(F.col(url_column), F.lit("://")))
+            .select(F.col(url_column).alias("source"), F.explode(targets).alias("target"))
+            .where("target != ''").select("source", written.alias("target"))
+            .select("source", resolve_url(F.col("source"), F.col("target")).alias("target")))
 
 
 def judge_urls(urls: DataFrame, links: DataFrame, rules: Sequence[UrlRule], id_column: str = "page_id",

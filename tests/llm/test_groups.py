@@ -6,6 +6,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
+from urllib.parse import urljoin
 
 import pytest
 import xxhash
@@ -15,7 +16,7 @@ from gridmarket.llm import simhash
 from gridmarket.llm.common import Scratch
 from gridmarket.llm.components import connected_components
 from gridmarket.llm.sharding import shard_of, shards_by_bytes
-from gridmarket.llm.url_rules import UrlRule, judge_urls, page_links
+from gridmarket.llm.url_rules import UrlRule, judge_urls, page_links, resolve_url
 
 
 def components(nodes, links):
@@ -132,3 +133,21 @@ def test_page_links(spark):
     html = ['<head><link href="/a" rel=canonical></head>', "<META HTTP-EQUIV=refresh content='0; URL=https://x.org/b'>", None, "canonical"]
     pages = spark.createDataFrame([(f"http://h.org/{i}", h) for i, h in enumerate(html)], "url string, html string")
     assert {tuple(r) for r in page_links(pages).collect()} == {("http://h.org/0", "http://h.org/a"), ("http://h.org/1", "https://x.org/b")}
+
+
+def test_link_targets_are_resolved_like_a_browser_does(spark):
+    pages = ["http://h.org", "https://h.org/a/b.html?x=1", "http://h.org/a/b/"]
+    targets = ["c.html", "./c", "../c", "../../../c/./d", "/c/../d", "//i.org/c", "?y=2", "http://i.org/a/c?z=..", "c?d=/../e"]
+    rows = spark.createDataFrame([(p, t) for p in pages for t in targets], "page string, target string")
+    for r in rows.withColumn("full", resolve_url(F.col("page"), F.col("target"))).collect():
+        assert r.full.rstrip("/") == urljoin(r.page, r.target).rstrip("/"), r
+
+
+def test_only_true_aliases_are_blocked(spark):
+    link = '<link rel="canonical" href="{}">'
+    rows = [("http://bad.org/x", link.format("index.html")), ("http://fine.org/x", link.format("index.html")),
+            ("http://one.net/", link.format("http://BAD.org/Y")), ("http://Two.net/?a=1&b=2", ""),
+            ("http://bad.org/z", link.format("http://two.net/?a=1&amp;b=2")), ("no address", link.format("http://bad.org/x"))]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id int, url string, html string")
+    found = {r.page_id: r.verdict for r in judge_urls(pages, page_links(pages), [UrlRule("block", "bad.org/")]).collect()}
+    assert [found[i] for i in range(6)] == ["block", "allow", "block", "block", "block", "allow"]
