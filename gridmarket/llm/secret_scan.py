@@ -39,10 +39,15 @@ class CharacterClass(NamedTuple):
     bits: float
 
 
-# Mixed strings need a digit and both letter cases, which words and identifiers seldom have together.
+# Mixed strings need a digit and both letter cases, which words and identifiers seldom have together. With one letter
+# case, a digit must stand between letters, of which one is no hexadecimal digit.
 CLASSES = (CharacterClass("entropy_hex", r"(?<![A-Za-z0-9+/_=-])(?:[0-9A-F]{20,}|[0-9a-f]{20,})(?![A-Za-z0-9+/_=-])", 3.0),
            CharacterClass("entropy_mixed", r"(?<![A-Za-z0-9+/_=-])(?=[a-z0-9+/_=-]*+[A-Z])(?=[A-Z0-9+/_=-]*+[a-z])"
-                                           r"(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}", 3.7))
+                                           r"(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}", 3.7),
+           CharacterClass("entropy_lower", r"(?<![A-Za-z0-9+/_=-])(?=[0-9]*+[a-z]++[0-9]++[a-z])(?=[0-9a-f]*+[g-z])"
+                                           r"[a-z0-9]{20,}+(?![A-Za-z0-9+/_=-])", 3.6),
+           CharacterClass("entropy_upper", r"(?<![A-Za-z0-9+/_=-])(?=[0-9]*+[A-Z]++[0-9]++[A-Z])(?=[0-9A-F]*+[G-Z])"
+                                           r"[A-Z0-9]{20,}+(?![A-Za-z0-9+/_=-])", 3.6))
 
 # Strings that look random but are public: counting-up alphabets, checksums of lock files, sample keys of manuals.
 ALLOWED = (r"(?i)0123456789|abcdefghijklmnop", r"^sha(1|256|384|512)[-_]", r"EXAMPLE")
