@@ -207,6 +207,10 @@ class Lexicon:
                 for e, ok in zip(entry.tolist(), alive.tolist())]
 
 
+def _spaced(piece: str) -> bool:
+    return not piece or piece[0].isspace() or piece[-1].isspace()
+
+
 class Encoder:
     """Encodes and decodes whole texts; what stands between two spaces is looked up once and remembered."""
 
@@ -215,6 +219,7 @@ class Encoder:
         self._special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
         self._known: dict[str, list[int]] = {}  # by piece, without the space before it
         self._words: dict[str, list[int]] = {}
+        self._spaced: set[str] = set()  # the known pieces that are empty or have white space at an end
 
     def _pieces(self, text: str, unknown: set[str]) -> list[str]:
         """The text parted at single spaces between other characters, where words always part.
@@ -222,8 +227,10 @@ class Encoder:
         Pieces without known ids are added to ``unknown``.
         """
         pieces = text.split(" ")
-        new = set(pieces).difference(self._known)
-        if any(not p or p[0].isspace() or p[-1].isspace() for p in new):  # belongs with its neighbours
+        found = set(pieces)
+        new = found.difference(self._known)
+        # Such pieces belong with their neighbours, known or not.
+        if any(map(_spaced, new)) or not self._spaced.isdisjoint(found):
             pieces = _SINGLE_SPACE.split(text)
             new = set(pieces).difference(self._known)
         unknown |= new
@@ -237,13 +244,14 @@ class Encoder:
         self._words.update(zip(new, self.lexicon.find(raw)))
         unseen = [(w, r) for w, r in zip(new, raw) if self._words[w] is None]
         self._words.update(zip([w for w, _ in unseen], self.vocabulary.merge([r for _, r in unseen])))
+        self._spaced.update(filter(_spaced, pieces))
         for piece, found in parted.items():
             self._known[piece] = self._words[found[0]] if len(found) == 1 else [i for w in found for i in self._words[w]]
 
     def encode(self, texts: Sequence[str]) -> list[list[int]]:
         """The ids of each text."""
         if len(self._known) > REMEMBERED:
-            self._known, self._words = {}, {}
+            self._known, self._words, self._spaced = {}, {}, set()
         unknown: set[str] = set()
         # Every second part is a special string.
         parted = [[part if i % 2 else self._pieces(part, unknown) for i, part in enumerate(self._special.split(t) if self._special else [t])]
