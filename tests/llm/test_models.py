@@ -32,6 +32,12 @@ def test_encoder_equals_the_tokenizer(tokenizer):
     assert [encoder.decode(i) for i in ids] == [exact.decode(i, skip_special_tokens=False) for i in ids]
 
 
+def test_runs_of_spaces_stay_whole_after_an_empty_text():
+    tokens = [b" ", b"a", b"  "]
+    encoder = Encoder(Vocabulary(tokens, {(0, 0): (0, 2)}, {}), Lexicon.compile({}))
+    assert [encoder.encode([t])[0] for t in ("", " ", "a   a", "   ")] == [[], [0], [1, 2, 0, 1], [2, 0]]
+
+
 def test_lexicon_finds_its_words_only():
     entries = {w.encode(): [i, i + 1][: 1 + i % 2] for i, w in enumerate(["a", "ab", "cab", "cable", "table", "tab", "é"])}
     lexicon = Lexicon.compile(entries)
@@ -110,6 +116,32 @@ def test_page_text(spark):
     assert found == {1: "A & B One two three four last", 2: "Story 1", 3: "Story 2", 4: "Only text", 5: "", 6: ""}
 
 
+def test_page_text_is_the_same_however_pages_are_parted(spark):
+    chance = random.Random(5)
+    rows = [(i, f"http://{chance.choice('aaab')}.org/{chance.randrange(4)}/{chance.randrange(9)}",
+             "<p>Menu<p>" + "<p>".join(chance.choices("uvwxyz", k=4)) + f"<p>Story {i}") for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    before, found = {k: spark.conf.get(k, v) for k, v in settings.items()}, []
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for parts in (1, 3, 8, 60):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            found.append({r.page_id: r.text for r in extract_page_text(pages.repartition(parts)).collect()})
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found[0] == found[1] == found[2] == found[3] and len(found[0]) == 40
+    assert all(f"Story {i}" in text and "Menu" not in text for i, text in found[0].items())
+
+
+def test_articles_in_forms_are_kept(spark):
+    rows = [(1, "http://h.org/1", "<form><nav>Menu</nav><article>Story<form>Search</form></article></form>"),
+            (2, "http://i.org/2", "<aside><article>Teaser</article></aside><main>Story</main><form>Name</form>")]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    assert {r.page_id: r.text for r in extract_page_text(pages).collect()} == {1: "Story", 2: "Story"}
+
+
 def test_only_whole_names_mark_asides():
     kept = lambda page: [line for region, line in text_lines(page) if region not in (DROPPED, NAMED)]
     for attributes in ('style="overflow:hidden"', 'aria-hidden="false"', 'data-class="ad"', 'title="x class=ad hidden"', 'class="has-sidebar"',
