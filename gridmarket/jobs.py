@@ -18,7 +18,7 @@ from gridmarket.functions.formulas import demand_intercept, demand_slope
 from gridmarket.operators import audits as au
 from gridmarket.operators import capacity_plans as cp
 from gridmarket.operators import clean, panel as pn, quality
-from gridmarket.operators import price_value, solved_runs, typical_days
+from gridmarket.operators import lulls, price_value, solved_runs, typical_days
 from gridmarket.operators import schedules as sc
 from gridmarket.plans import clearing as cl
 from gridmarket.plans import comparisons
@@ -226,6 +226,11 @@ def capture_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_value.capture_prices(panel_frame(spark, data_dir))
 
 
+def storage_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy each zone would have to store to live on its own wind and sun, and the lull that decides it."""
+    return lulls.storage_need(panel_frame(spark, data_dir))
+
+
 def storage_arbitrage(spark: SparkSession, data_dir: str, energy_hours: float = 4.0,
                       rate: float = cp.DEFAULT_RATE) -> DataFrame:
     """Greatest yearly profit of a small store on each market's historic prices, and its cost."""
