@@ -810,17 +810,19 @@ def _clearing_inputs(spark: SparkSession, data_dir: str) -> str:
 
 
 def clear_scenarios(spark: SparkSession, data_dir: str, model: str = "least_cost",
-                    out_path: str | None = None, resume: bool = False, rate: float = cp.DEFAULT_RATE) -> DataFrame:
+                    out_path: str | None = None, resume: bool = False, rate: float = cp.DEFAULT_RATE,
+                    tau: float = cl.DEFAULT_TRANSPORT_COST) -> DataFrame:
     """Clear every scenario of every valid plan under one model and store the result tables.
 
     The clearing reads the written panel of the data folder. With ``resume``,
     partitions finished from the same inputs and parameters are not redone,
     also after a restart in another session. ``rate`` is the interest rate of
-    investments. Returns the stored objective table of the model.
+    investments and ``tau`` the cost of sending one MWh to another zone, which
+    must lie well below that of shed load. Returns the stored objective table of the model.
     """
     inp = _plan_inputs(spark, data_dir, rate=rate)
     return rs.clear_and_store(spark, inp, model, _results_path(spark, data_dir, out_path), resume,
-                              inputs=f"{_clearing_inputs(spark, data_dir)}|{rate}")
+                              inputs=f"{_clearing_inputs(spark, data_dir)}|{rate}|{tau}", tau=tau)
 
 
 def select_scenario(spark: SparkSession, data_dir: str, model: str = "least_cost",

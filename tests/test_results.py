@@ -56,6 +56,29 @@ def test_stored_objectives_equal_scenario_objectives(spark, small_dir, tmp_path,
         assert stored[k] == pytest.approx(v, rel=1e-9)
 
 
+def test_dear_transport_leaves_no_trade(spark, small_dir, tmp_path):
+    values = defaultdict(dict)
+    for r in jobs.clear_scenarios(spark, small_dir, "welfare", out_path=str(tmp_path), tau=1e6).collect():
+        values[r.plan_id, r.year][r.isolated] = r.value
+    both = [v for v in values.values() if len(v) == 2]
+    assert both and all(v[False] == pytest.approx(v[True], rel=1e-9) for v in both)
+    assert results.read_results(spark, str(tmp_path), "flow").where("mwh > 1e-6").isEmpty()
+
+
+def test_cost_rises_with_transport_as_energy_flows(spark, small_dir, tmp_path):
+    cost, sent = {}, {}
+    for tau in (1.0, 3.0):
+        out = str(tmp_path / str(tau))
+        stored = jobs.clear_scenarios(spark, small_dir, "least_cost", out_path=out, tau=tau).where("not isolated")
+        cost[tau] = {(r.plan_id, r.year): r.value for r in stored.collect()}
+        flows = results.read_results(spark, out, "flow").groupBy("plan_id", "year").agg(F.sum("mwh").alias("mwh"))
+        sent[tau] = {(r.plan_id, r.year): r.mwh for r in flows.collect()}
+    assert any(sent[3.0].values())
+    for key, low in cost[1.0].items():
+        rise, slack = cost[3.0][key] - low, 1e-9 * low
+        assert 2 * sent[3.0].get(key, 0) - slack <= rise <= 2 * sent[1.0].get(key, 0) + slack
+
+
 def test_stopped_clearing_goes_on_where_it_stopped(spark, small_dir, tmp_path, monkeypatch):
     inp = jobs._plan_inputs(spark, small_dir)
     first = inp.scenarios.agg(F.min("plan_id")).first()[0]
@@ -63,11 +86,11 @@ def test_stopped_clearing_goes_on_where_it_stopped(spark, small_dir, tmp_path, m
     years = sorted(r.year for r in few.scenarios.select("year").distinct().collect())
     done, clear = [], results.scenario_tables
 
-    def stopping(part, model, isolated, cached):
+    def stopping(part, model, isolated, cached, tau):
         if len(done) == 1 and stop:
             raise RuntimeError("stopped")
         done.append((isolated, sorted(r.year for r in part.scenarios.select("year").distinct().collect())))
-        return clear(part, model, isolated, cached)
+        return clear(part, model, isolated, cached, tau)
 
     monkeypatch.setattr(results, "scenario_tables", stopping)
     run = lambda inputs, resume, scenarios=few: results.clear_and_store(
