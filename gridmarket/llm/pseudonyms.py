@@ -142,6 +142,42 @@ def _card(run: Column, key: str) -> Column:
     return let(_cards_between(run, CARD_GROUPS[0], key), lambda new: F.when(new != run, new).otherwise(other(run)))
 
 
+def iban_check(country: Column, account: Column) -> Column:
+    """The two check digits of a bank account number (IBAN), by its remainder modulo 97."""
+    def add(rest: Column, char: Column) -> Column:
+        digit = char.rlike("[0-9]")
+        value = F.when(digit, char.try_cast("int")).otherwise(F.ascii(char) - 55)  # A is 10, B is 11 and so on
+        return (rest * F.when(digit, 10).otherwise(100) + value) % 97
+    letters = F.filter(F.split(F.concat(account, country, F.lit("00")), ""), lambda c: c != "")
+    return F.lpad((98 - F.aggregate(letters, F.lit(0), add)).cast("string"), 2, F.lit("0"))
+
+
+def _iban(match: Column, key: str) -> Column:
+    """Bank account numbers with right check digits: up to 16 last digits are permuted, then the check follows anew."""
+    def changed(plain: Column) -> Column:
+        country, account = F.substring(plain, 1, 2), F.substring(plain, 5, 30)
+        digits = _digits_only(account)
+        bank = F.greatest(F.length(digits) - 16, F.lit(0))
+        new = F.concat(F.substring(digits, F.lit(1), bank), _permute_digits(F.substring(digits, bank + 1, F.lit(16)), "iban", key))
+        filled = let(new, lambda n: F.struct(n.alias("digits"), iban_check(country, _fill(account, n)).alias("check")))
+        right = (F.length(digits) > 1) & (iban_check(country, account) == F.substring(plain, 3, 2))
+        return F.when(right, let(filled, lambda f: _fill(match, F.concat(f["check"], f["digits"])))).otherwise(match)
+    return let(F.replace(match, F.lit(" "), F.lit("")), changed)
+
+
+def _social_number(match: Column, key: str) -> Column:
+    """Social security numbers, permuted among those that may be given out."""
+    area, rest = F.substring(match, 1, 3).cast("bigint"), 99 * 9999
+    group, serial = F.substring(match, 5, 2).cast("bigint"), F.substring(match, 8, 4).cast("bigint")
+    place = area - F.when(area > 666, 2).otherwise(1)  # 000 and 666 are left out
+
+    def written(value: Column) -> Column:
+        high, low = F.call_function("div", value, F.lit(rest)), value % rest
+        parts = (high + F.when(high >= 665, 2).otherwise(1), F.call_function("div", low, F.lit(9999)) + 1, low % 9999 + 1)
+        return F.concat_ws("-", *[F.lpad(part.cast("string"), width, F.lit("0")) for part, width in zip(parts, (3, 2, 4))])
+    return let(permute(place * rest + (group - 1) * 9999 + serial - 1, 898, rest, "social", key), written)
+
+
 def _address(match: Column, key: str) -> Column:
     """IPv4 addresses whose numbers are below 256, permuted among all addresses."""
     def changed(parts: Column) -> Column:
@@ -185,11 +221,16 @@ class Format(NamedTuple):
 
 
 FORMATS = (
-    Format("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+", _email),
+    Format("email", r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63})+", _email),
+    # Before cards, since its digit groups may look like one.
+    Format("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){1,6}"
+                   r"(?: ?(?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _iban),
+    Format("social", r"(?<![\w-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\w-])", _social_number),
     Format("card", r"(?<![\w.-])(?=(?:[ -]?[0-9]){13})(?:[ -]?[0-9]++(?!\w|-(?![0-9])))++", _card),
     Format("address", r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9])", _address),
     Format("phone", PHONE, _phone),
     Format("date", r"(?<![\w-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![\w-])", _date("yyyy-MM-dd")),
+    Format("year_slash_date", r"(?<![\w/])[0-9]{4}/[0-9]{2}/[0-9]{2}(?![\w/])", _date("yyyy/MM/dd")),
     Format("slash_date", r"(?<![\w/])[0-9]{2}/[0-9]{2}/[0-9]{4}(?![\w/])", _date("MM/dd/yyyy")),
     Format("dot_date", r"(?<![\w.])[0-9]{2}\.[0-9]{2}\.[0-9]{4}(?![\w]|\.[0-9])", _date("dd.MM.yyyy")),
 )
