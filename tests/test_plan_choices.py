@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridmarket.operators import audits, quality
 from gridmarket.plans import clearing, comparisons, network
 from gridmarket.plans import evaluation as ev
+from gridmarket.plans.cournot import clear_cournot_capacitated
 from gridmarket.plans.supply import Step
 from gridmarket.sources.tables import SCHEMAS
 
@@ -196,3 +197,19 @@ def test_wide_links_clear_like_free_trade(inputs):
         assert r.generation_mwh == pytest.approx(r.sales_mwh + r.net_export_mwh, abs=1e-5)
     (narrow, *_) = network.limited_zone_hours(network.clear_limited(hourly, STEPS, 50.0), 50.0).where("plan_id = 1 and year = 2020").collect()
     assert (narrow.system_welfare, narrow.congestion_income) == pytest.approx((29_655.2, 8650.0), rel=1e-6)
+
+
+@pytest.mark.parametrize("rule", [clearing.dispatch_coupled, clearing.clear_competitive_coupled, clearing.clear_cournot,
+                                  clear_cournot_capacitated, network.dispatch_limited, network.clear_limited])
+def test_hours_multiplied_by_plans_are_never_shuffled(inputs, rule):
+    """Hours and plans meet inside a task, and each plan-hour comes out as if it had been cleared on its own."""
+    apart = rule(inputs.systems(), STEPS)
+    plan = apart._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "Exchange" not in plan.split("FlatMapCoGroupsInArrow")[0]
+    key = [c for c in ("plan_id", "year", "hour_of_year", "zone", "firm") if c in apart.columns]
+    together = rule(inputs.hourly(False), STEPS).orderBy(*key).toPandas()
+    found = apart.orderBy(*key).toPandas()
+    assert len(found) == len(together) > 0
+    flat = lambda v: [x for part in v for x in flat(part)] if isinstance(v, (list, np.ndarray)) else [v]
+    for column in found.columns:
+        assert flat(found[column].tolist()) == pytest.approx(flat(together[column].tolist()), rel=1e-7, abs=1e-6, nan_ok=True)
