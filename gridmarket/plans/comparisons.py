@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmarket.operators.schedules import DEFAULT_SHED_PENALTY
@@ -53,17 +53,17 @@ def trade_winners(inp: PlanInputs) -> DataFrame:
 
     System-hours in which a zone has no falling demand curve are left out for all its zones.
     """
-    alone = cl.clear_competitive_isolated(inp.hourly(True), inp.steps).select(
-        *cl.ZONE_HOUR, "b", *[s.u for s in inp.steps], F.col("sales_mwh").alias("own_sales"), F.col("price").alias("own_price"))
-    trading = cl.clear_competitive_coupled(inp.hourly(False), inp.steps).select(*cl.ZONE_HOUR, "sales_mwh", "price")
-    curved = F.min(F.coalesce(F.col("b") < 0, F.lit(False))).over(Window.partitionBy(*cl.SYSTEM_HOUR))
-    hours = trading.join(alone, cl.ZONE_HOUR).withColumn("curved", curved).where("curved")
+    trading = cl.clear_competitive_coupled(inp.systems(), inp.steps, with_inputs=True).where("all_curved")
+    # The same rows are cleared without trade, so the two results need no join.
+    hours = cl.clear_competitive_isolated(
+        trading.withColumnsRenamed({"sales_mwh": "trade_sales", "price": "trade_price"}), inp.steps,
+        ["trade_sales", "trade_price"]).withColumnsRenamed({"sales_mwh": "own_sales", "price": "own_price"})
     consumers = lambda q: F.lit(-0.5) * F.col("b") * F.col(q) * F.col(q)
     producers = lambda p: total(F.col(s.u) * F.greatest(F.col(p) - F.lit(s.cost), F.lit(0.0)) for s in inp.steps)
     gains = hours.groupBy("plan_id", "year", "zone").agg(
-        F.count("*").alias("n_hours"), F.sum(consumers("sales_mwh") - consumers("own_sales")).alias("consumer_gain"),
-        F.sum(producers("price") - producers("own_price")).alias("producer_gain"),
-        F.avg("own_price").alias("isolated_price"), F.avg("price").alias("coupled_price"))
+        F.count("*").alias("n_hours"), F.sum(consumers("trade_sales") - consumers("own_sales")).alias("consumer_gain"),
+        F.sum(producers("trade_price") - producers("own_price")).alias("producer_gain"),
+        F.avg("own_price").alias("isolated_price"), F.avg("trade_price").alias("coupled_price"))
     return gains.select("plan_id", "year", "zone", "n_hours", "consumer_gain", "producer_gain",
                         (F.col("consumer_gain") + F.col("producer_gain")).alias("total_gain"), "isolated_price", "coupled_price")
 
