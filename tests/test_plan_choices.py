@@ -213,3 +213,9 @@ def test_hours_multiplied_by_plans_are_never_shuffled(inputs, rule):
     flat = lambda v: [x for part in v for x in flat(part)] if isinstance(v, (list, np.ndarray)) else [v]
     for column in found.columns:
         assert flat(found[column].tolist()) == pytest.approx(flat(together[column].tolist()), rel=1e-7, abs=1e-6, nan_ok=True)
+
+
+@pytest.mark.parametrize("report", [comparisons.trade_winners, ev.market_power_gap])
+def test_two_results_of_the_same_hours_need_no_join(inputs, report):
+    plan = report(inputs)._jdf.queryExecution().executedPlan().toString()
+    assert "hour_of_year" not in " ".join(line for line in plan.splitlines() if "Join" in line)
