@@ -212,7 +212,8 @@ def test_hours_multiplied_by_plans_are_never_shuffled(inputs, rule):
     assert len(found) == len(together) > 0
     flat = lambda v: [x for part in v for x in flat(part)] if isinstance(v, (list, np.ndarray)) else [v]
     for column in found.columns:
-        assert flat(found[column].tolist()) == pytest.approx(flat(together[column].tolist()), rel=1e-7, abs=1e-6, nan_ok=True)
+        for a, b in zip(flat(found[column].tolist()), flat(together[column].tolist()), strict=True):
+            assert a == (b if isinstance(b, str) else pytest.approx(b, rel=1e-7, abs=1e-6, nan_ok=True))
 
 
 @pytest.mark.parametrize("report", [comparisons.trade_winners, ev.market_power_gap])
