@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from gridmarket.operators import clean
 from gridmarket.sources.tables import SCHEMAS
 
@@ -48,3 +50,10 @@ def test_capacity_later_line_wins(spark):
     df = spark.createDataFrame(rows, SCHEMAS["capacity_export"])
     got = {(r.zone, r.year): r.onshore_mw for r in clean.clean_capacity(df).collect()}
     assert got == {("A", 2020): 150.0, ("A", 2021): 0.0, ("B", 2020): 0.0}
+
+
+def test_tasks_follow_the_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(clean, "TASK_LINES", 1)
+    rows = [(f"Z{i}", 2, "Jan 1, 2021 12:00 AM", None, "1", "1") for i in range(300)]
+    tasks = clean.clean_generation(_gen(spark, rows)).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) > 100 and max(t["count"] for t in tasks) < 10
