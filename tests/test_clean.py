@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from gridmarket.operators import clean
+from gridmarket.operators import clean, quality
 from gridmarket.sources.tables import SCHEMAS
 
 
@@ -57,3 +57,14 @@ def test_tasks_follow_the_number_of_lines(spark, monkeypatch):
     rows = [(f"Z{i}", 2, "Jan 1, 2021 12:00 AM", None, "1", "1") for i in range(300)]
     tasks = clean.clean_generation(_gen(spark, rows)).groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert len(tasks) > 100 and max(t["count"] for t in tasks) < 10
+
+
+def test_findings_of_exports_without_shuffling_their_values(spark):
+    # Made-up export lines with a dash, a padded, a malformed and a missing value; line 2 is delivered twice.
+    rows = [("A", 2, "Jan 1, 2021 12:00 AM", "-", " 1 ", "n/e"), ("A", 2, "Jan 1, 2021 12:00 AM", "-", " 1 ", "n/e"),
+            ("A", 3, "Jan 1, 2021 1:00 AM", "1.00", "2", None), ("B", 2, "Jan 1, 2021 12:00 AM", None, "1", "1")]
+    found = quality.validate_exports({"gen_export": _gen(spark, rows)})
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("f.csv", "*", 2, 0, 0, 0, 0, 1), ("f.csv", "photovoltaics", 2, 0, 1, 1, 0, 0),
+        ("f.csv", "wind_offshore", 2, 1, 0, 0, 0, 0), ("f.csv", "wind_onshore", 2, 0, 0, 0, 1, 0)]
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()

@@ -30,3 +30,8 @@ def test_timestamps(spark):
     df = spark.createDataFrame([(c,) for c, _ in cases], "raw string")
     got = [r[0] for r in df.select(parse_timestamp("raw")).collect()]
     assert got == [w for _, w in cases]
+
+
+def test_a_timestamp_is_parsed_once(spark):
+    plan = spark.createDataFrame([("Oct 25, 2020 1:00 PM",)], "raw string").select(parse_timestamp("raw").alias("ts"))
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("MMM d, yyyy") == 1
