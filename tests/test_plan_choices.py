@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridmarket import jobs
 from gridmarket.operators import audits, quality
 from gridmarket.plans import clearing, comparisons, network
 from gridmarket.plans import evaluation as ev
@@ -186,6 +187,13 @@ def test_limited_trades_leave_nothing_to_gain(limit):
     assert sold.any() and (np.broadcast_to(costs, size.shape)[idle] >= np.repeat(price[:, :, None], 3, axis=2)[idle] - near).all()
 
 
+def test_congestion_stores_only_the_prices_of_solved_hours(spark, inputs, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "_plan_inputs", lambda *_: inputs)
+    assert jobs.link_congestion(spark, "", 50.0, str(tmp_path)).count() == 8
+    assert spark.read.parquet(f"{tmp_path}/hours").columns == ["plan_id", "year", "hour_of_year", "zones", "price"]
+    assert spark.read.parquet(f"{tmp_path}/prices").count() == 8
+
+
 def test_wide_links_clear_like_free_trade(inputs):
     hourly = inputs.hourly(False)
     free = {(r.plan_id, r.year, r.zone): (r.price, r.sales_mwh, r.system_welfare)
