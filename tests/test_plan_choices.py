@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from gridmarket.plans import clearing, comparisons, network
 from gridmarket.plans import evaluation as ev
 from gridmarket.plans.cournot import clear_cournot_capacitated
 from gridmarket.plans.supply import Step
+from gridmarket.plans.system_hours import SOLVED_CELLS, _blocks, hours_together
 from gridmarket.sources.tables import SCHEMAS
 
 STEPS = [Step("Loss of Load", 1000.0, 0), Step("Wind onshore", 1.0, 1)]
@@ -224,6 +226,22 @@ def test_hours_multiplied_by_plans_are_never_shuffled(inputs, rule):
             assert a == (b if isinstance(b, str) else pytest.approx(b, rel=1e-7, abs=1e-6, nan_ok=True))
 
 
+@pytest.mark.parametrize("plans", [1, 100, 1000, 8000])
+def test_copies_of_plans_are_no_more_than_the_hours(plans):
+    blocks = -(-8760 // hours_together(plans, plans * 36, 168))
+    assert blocks * plans <= 8760 + plans
+
+
+def test_results_of_many_plans_leave_a_group_in_parts():
+    """A system with more plan-hours than are solved side by side gives one row for each."""
+    rows = pa.table({"zone": ["A", "B"] * 500, "hour_of_year": np.repeat(np.arange(1, 501), 2), "av0": np.ones(1000)})
+    plans = pa.table({"zone": ["A", "B"] * 90, "plan_id": np.repeat(np.arange(90), 2), "cap0": np.arange(180.0)})
+    blocks = list(_blocks(rows, plans, [Step("Wind offshore", 1.0, 0)]))
+    assert len(blocks) > 1 and max(b.load.size for b in blocks) <= SOLVED_CELLS
+    found = {(p, h): tuple(s) for b in blocks for p, h, s in zip(b.plan_id, b.hour, b.size[:, :, 0])}
+    assert found == {(p, h): (2.0 * p, 2.0 * p + 1) for p in range(90) for h in range(1, 501)}
+
+
 @pytest.mark.parametrize("report", [comparisons.trade_winners, ev.market_power_gap])
 def test_two_results_of_the_same_hours_need_no_join(inputs, report):
     plan = report(inputs)._jdf.queryExecution().executedPlan().toString()
