@@ -35,3 +35,9 @@ def test_timestamps(spark):
 def test_a_timestamp_is_parsed_once(spark):
     plan = spark.createDataFrame([("Oct 25, 2020 1:00 PM",)], "raw string").select(parse_timestamp("raw").alias("ts"))
     assert plan._jdf.queryExecution().optimizedPlan().toString().count("MMM d, yyyy") == 1
+
+
+def test_a_measure_needs_one_pattern(spark):
+    plan = spark.createDataFrame([("18,643.00",)], "raw string").select(parse_measure("raw").alias("m"))
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in text and text.count("RLIKE") == 1
